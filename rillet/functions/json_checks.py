@@ -1,8 +1,9 @@
 """Classify JSON text against a declared schema without parsing it row by row in Python.
 
-The text is parsed once into a VARIANT, and the kind of every declared field is
-read with ``schema_of_variant``. A field is mistyped when it holds a non-null
-value of the wrong kind:
+The text is parsed once into a VARIANT. The kind of every declared scalar
+field is read with ``schema_of_variant`` and containers are tested by casting,
+each once per row, in staged projections. A field is mistyped when it holds a
+non-null value of the wrong kind:
 
 * string fields take any scalar (string, number, boolean);
 * int and bigint fields take a JSON integer within the type's range;
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,76 +25,115 @@ _INT_RANGES = {
     T.IntegerType: (-(2**31), 2**31 - 1),
     T.LongType: (-(2**63), 2**63 - 1),
 }
+_OBJECT = "map<string,variant>"
+_ARRAY = "array<variant>"
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _integral_kind(kind: Column) -> Column:
-    # Whole numbers are typed BIGINT, or DECIMAL(p,0) when they exceed 64 bits.
-    return (kind == F.lit("BIGINT")) | kind.rlike("^DECIMAL\\([0-9]+,0\\)$")
+def _member(v: Column, name: str) -> Column:
+    # Exact, case-sensitive member lookup; SQL NULL when absent.
+    return F.try_variant_get(v, f"$['{name}']", "variant")
 
 
-def _numeric_kind(kind: Column) -> Column:
-    return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+def _any(flags: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, flags, F.lit(False))
 
 
-def _scalar_kind(kind: Column) -> Column:
-    return ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
+def _scalar_facts(v: Column, dtype: T.DataType) -> Column:
+    """A struct of what the checks need to know about one scalar value, computed once."""
+    kind = F.schema_of_variant(v)
+    facts = [kind.alias("kind"), F.is_variant_null(v).alias("is_null")]
+    if isinstance(dtype, T.IntegerType):
+        facts.append(F.try_variant_get(v, "$", "bigint").alias("as_long"))
+    return F.struct(*facts)
 
 
-def _mismatch(v: Column, dtype: T.DataType) -> Column:
-    """True when variant ``v`` (possibly SQL NULL when absent) is non-null and of the wrong kind."""
-    kind = _kind(v)
-    present = v.isNotNull() & (kind != F.lit("VOID"))
+def _scalar_bad(facts: Column, dtype: T.DataType) -> Column:
+    kind = facts["kind"]
     if isinstance(dtype, T.StringType):
-        bad = ~_scalar_kind(kind)
-    elif isinstance(dtype, (T.IntegerType, T.LongType)):
-        lo, hi = _INT_RANGES[type(dtype)]
-        as_dec = F.try_variant_get(v, "$", "decimal(38,0)")
-        bad = ~(_integral_kind(kind) & as_dec.between(F.lit(lo), F.lit(hi)))
+        bad = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    elif isinstance(dtype, T.IntegerType):
+        lo, hi = _INT_RANGES[T.IntegerType]
+        bad = ~((kind == F.lit("BIGINT")) & facts["as_long"].between(lo, hi))
+    elif isinstance(dtype, T.LongType):
+        bad = kind != F.lit("BIGINT")
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        bad = ~_numeric_kind(kind)
-    elif isinstance(dtype, T.StructType):
-        bad = ~kind.startswith("OBJECT") | _any_field_mismatch(v, dtype)
-    elif isinstance(dtype, T.ArrayType):
-        elements = F.try_variant_get(v, "$", "array<variant>")
-        bad = ~kind.startswith("ARRAY") | F.coalesce(
-            F.exists(elements, lambda e: _mismatch(e, dtype.elementType)), F.lit(False)
-        )
+        bad = ~(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"))
     else:
         raise TypeError(f"no JSON kind rule for {dtype.simpleString()}")
-    return present & F.coalesce(bad, F.lit(True))
-
-
-def _field(v: Column, name: str) -> Column:
-    # Exact, case-sensitive member lookup; quoting keeps unusual names intact.
-    return F.try_variant_get(v, f"$['{name}']", "variant")
-
-
-def _any_field_mismatch(v: Column, schema: T.StructType) -> Column:
-    checks = [_mismatch(_field(v, f.name), f.dataType) for f in schema.fields]
-    return reduce(lambda a, b: a | b, checks, F.lit(False))
-
-
-def json_problem(text: Column, schema: T.StructType) -> Column:
-    """Problem of one JSON text as a string, or null when it fits ``schema``.
-
-    'null' for a null text, 'empty' for an empty one, 'malformed' when it is not
-    one JSON object, 'type_mismatch' when a declared field holds a value of the
-    wrong kind.
+    return F.coalesce(~facts["is_null"] & bad, F.lit(False))
+
+
+def _struct_mismatch(v: Column, schema: T.StructType) -> Column:
+    """True when ``v`` (a variant, SQL NULL when absent) is a non-null non-object, or
+    one of its declared members is mistyped. Used inside lambdas and for nested structs."""
+    obj = F.try_variant_get(v, "$", _OBJECT)
+    present = v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(True))
+    member_bad = _any([_value_mismatch(_member(v, f.name), f.dataType) for f in schema.fields])
+    return F.coalesce(present & (obj.isNull() | member_bad), F.lit(False))
+
+
+def _value_mismatch(v: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StructType):
+        return _struct_mismatch(v, dtype)
+    if isinstance(dtype, T.ArrayType):
+        elements = F.try_variant_get(v, "$", _ARRAY)
+        present = v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(True))
+        inner = dtype.elementType
+        if isinstance(inner, T.StructType):
+            element_bad = F.exists(elements, lambda e: _struct_mismatch(e, inner))
+        else:
+            element_bad = F.exists(F.transform(elements, lambda e: _scalar_facts(e, inner)),
+                                   lambda f: _scalar_bad(f, inner))
+        return F.coalesce(present & (elements.isNull() | element_bad), F.lit(False))
+    return F.coalesce(v.isNotNull() & _scalar_bad(_scalar_facts(v, dtype), dtype), F.lit(False))
+
+
+def with_json_problem(df: DataFrame, text_col: str, schema: T.StructType, out_col: str = "problem") -> DataFrame:
+    """Add ``out_col``: 'null', 'empty', 'malformed', 'type_mismatch', or null when the text fits.
+
+    'malformed' means not one JSON object. The variant and the members of the
+    top-level object are each extracted once, in their own projection, so no
+    work repeats inside the classification.
     """
-    v = F.try_parse_json(text)
-    is_object = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
-    return (
-        F.when(text.isNull(), F.lit("null"))
-        .when(text == F.lit(""), F.lit("empty"))
-        .when(~is_object, F.lit("malformed"))
-        .when(_any_field_mismatch(v, schema), F.lit("type_mismatch"))
-    )
+    text = F.col(text_col)
+    parsed = df.withColumn("_jv", F.try_parse_json(text))
+    is_object = F.col("_jv").isNotNull() & text.rlike("^[ \\t\\r\\n]*\\{")
+    members = parsed.select("*", is_object.alias("_jobj"),
+                            *[_member(F.col("_jv"), f.name).alias(f"_jm{i}") for i, f in enumerate(schema.fields)])
+    facts = []
+    for i, f in enumerate(schema.fields):
+        if isinstance(f.dataType, (T.StructType, T.ArrayType)):
+            facts.append(_value_mismatch(F.col(f"_jm{i}"), f.dataType).alias(f"_jb{i}"))
+        else:
+            facts.append(_scalar_facts(F.col(f"_jm{i}"), f.dataType).alias(f"_jf{i}"))
+    staged = members.select(*df.columns, "_jobj", *facts)
+    flags = []
+    for i, f in enumerate(schema.fields):
+        if isinstance(f.dataType, (T.StructType, T.ArrayType)):
+            flags.append(F.col(f"_jb{i}"))
+        else:
+            flags.append(F.col(f"_jf{i}").isNotNull() & _scalar_bad(F.col(f"_jf{i}"), f.dataType))
+    problem = (F.when(text.isNull(), F.lit("null"))
+               .when(text == F.lit(""), F.lit("empty"))
+               .when(~F.col("_jobj"), F.lit("malformed"))
+               .when(_any(flags), F.lit("type_mismatch")))
+    return staged.select(*df.columns, problem.alias(out_col))
 
 
 def is_blank(text: Column) -> Column:
     """True for a line that holds only JSON white space (space, tab, CR, LF) or nothing."""
     return text.rlike("^[ \\t\\r\\n]*\\z")
+
+
+def keep_flagged(df: DataFrame, flag_col: str) -> DataFrame:
+    """Rows whose ``flag_col`` is not null.
+
+    A plain filter on a computed column is pushed below the projection that
+    computes it and inlined there, which would evaluate the whole
+    classification twice per row. Emitting each row zero or one times from a
+    generator keeps the classification computed once.
+    """
+    others = [c for c in df.columns if c != flag_col]
+    once = F.when(F.col(flag_col).isNotNull(), F.array(F.col(flag_col))).otherwise(
+        F.array().cast(T.ArrayType(df.schema[flag_col].dataType)))
+    return df.select(*others, F.explode(once).alias(flag_col))

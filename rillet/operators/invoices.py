@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.functions.json_checks import is_blank, json_problem
+from rillet.functions.json_checks import is_blank, keep_flagged, with_json_problem
 from rillet.schemas import INVOICE_FIELDS, INVOICE_SCHEMA
 
 
@@ -24,11 +24,13 @@ def parse_json_lines(df: DataFrame, line_col: str = "line", schema: T.StructType
     ``spark.readStream.text`` output alike (use ``line_col='value'``).
     """
     keep = keep or []
-    parsed = df.select(*keep, F.from_json(F.col(line_col), schema).alias("_rec"))
-    # from_json gives a null struct only for input without any JSON token,
-    # i.e. a blank line; malformed text gives a struct of nulls.
-    return parsed.where(F.col("_rec").isNotNull()).select(
-        *keep, *[F.col("_rec")[f.name].alias(f.name) for f in schema.fields])
+    # A blank line is one without any JSON token (only space, tab, CR, LF);
+    # malformed text still parses, to a struct of nulls. Testing blankness
+    # with a pattern keeps the parse out of the filter, so each line is
+    # parsed once, and only for the fields the query reads.
+    lines = df.where(~is_blank(F.col(line_col)))
+    parsed = lines.select(*keep, F.from_json(F.col(line_col), schema).alias("_rec"))
+    return parsed.select(*keep, *[F.col("_rec")[f.name].alias(f.name) for f in schema.fields])
 
 
 def unnest(df: DataFrame, array_col: str, lift: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -77,13 +79,13 @@ def store_condition(store: str) -> Column:
 def line_problems(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """Every non-blank line with ``reason``: 'malformed', 'type_mismatch' or null when good."""
     lines = feed.where(~is_blank(F.col(line_col)))
-    return lines.withColumn("reason", json_problem(F.col(line_col), INVOICE_SCHEMA))
+    return with_json_problem(lines, line_col, INVOICE_SCHEMA, "reason")
 
 
 def quarantined_lines(feed: DataFrame) -> DataFrame:
     """Bad landed lines: feed_id, file_name, line_no, reason, line."""
-    return (line_problems(feed).where(F.col("reason").isNotNull())
-            .select("feed_id", "file_name", "line_no", "reason", "line"))
+    lines = feed.select("feed_id", "file_name", "line_no", "line")
+    return keep_flagged(line_problems(lines), "reason").select("feed_id", "file_name", "line_no", "reason", "line")
 
 
 def line_item_total(invoices: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.identity import has_identity, identity_hash
-from rillet.functions.json_checks import json_problem
+from rillet.functions.json_checks import keep_flagged, with_json_problem
 from rillet.operators.ranking import global_position
 from rillet.schemas import INVOICE_SCHEMA
 
@@ -76,9 +76,9 @@ def offset_ranges(records: DataFrame) -> DataFrame:
 
 def decode_problems(records: DataFrame, schema: T.StructType = INVOICE_SCHEMA) -> DataFrame:
     """Records whose payload is 'null', 'empty', 'malformed' or 'type_mismatch'."""
-    problem = json_problem(utf8_text(F.col("value")), schema)
-    return (records.select("topic", "partition", "offset", problem.alias("problem"))
-            .where(F.col("problem").isNotNull()))
+    texts = records.select("topic", "partition", "offset", utf8_text(F.col("value")).alias("_text"))
+    checked = with_json_problem(texts, "_text", schema).drop("_text")
+    return keep_flagged(checked, "problem")
 
 
 def start_offsets_at(records: DataFrame, start_time) -> DataFrame:
@@ -118,7 +118,8 @@ def latest_per_identity(messages: DataFrame) -> DataFrame:
     return latest.unionByName(without_id.select(*MESSAGE_COLUMNS))
 
 
-def merge_messages(target: DataFrame, batch: DataFrame, deduplicate: bool = True) -> DataFrame:
+def merge_messages(target: DataFrame, batch: DataFrame, deduplicate: bool = True,
+                   small_batch: bool = False) -> DataFrame:
     """Merge a batch of decoded messages into a target table on key plus whole payload.
 
     Target rows whose identity appears in the batch, duplicates included,
@@ -127,10 +128,16 @@ def merge_messages(target: DataFrame, batch: DataFrame, deduplicate: bool = True
     payload never match and are always inserted. Nothing is deleted. With
     ``deduplicate`` the batch is first reduced to its latest row per identity.
 
-    Plan: the target is joined once (left outer) to the deduplicated batch,
-    on the identity hash plus full equality; AQE may split a skewed target
-    partition. Inserts are the batch identities absent from the target's
-    distinct identities, found with an anti join after a map-side distinct.
+    Plans. Both join on the identity hash plus full equality.
+
+    * Default: the target is joined once (left outer) to the batch, and the
+      inserts are the batch identities missing from the target's distinct
+      identities (a map-side distinct, then an anti join). AQE may split a
+      skewed target partition or broadcast a small side at run time.
+    * ``small_batch``: for a batch whose size is bounded by the caller (a
+      micro-batch under a per-trigger record cap), the batch is broadcast and
+      the target is never shuffled; the inserts are the batch identities that
+      found no target row in that same broadcast join.
     """
     batch = latest_per_identity(batch) if deduplicate else batch.select(*MESSAGE_COLUMNS)
     ident = has_identity(F.col("key"), F.col("value"))
@@ -141,15 +148,22 @@ def merge_messages(target: DataFrame, batch: DataFrame, deduplicate: bool = True
     b = keyed.select(F.col("_h").alias("_bh"), F.col("key").alias("_bkey"),
                      F.col("value").alias("_bvalue"), F.col("topic").alias("_btopic"),
                      F.col("timestamp").alias("_bts"))
+    if small_batch:
+        b = F.broadcast(b)
     cond = (t["_h"] == b["_bh"]) & (t["key"] == b["_bkey"]) & (t["value"] == b["_bvalue"])
     updated = t.join(b, cond, "left").select(
         "key", "value",
         F.when(F.col("_bh").isNotNull(), F.col("_btopic")).otherwise(F.col("topic")).alias("topic"),
         F.when(F.col("_bh").isNotNull(), F.col("_bts")).otherwise(F.col("timestamp")).alias("timestamp"))
 
-    target_ids = t.where(F.col("_h").isNotNull()).select("_h", "key", "value").distinct()
-    inserted = keyed.join(target_ids, ["_h", "key", "value"], "left_anti").select(*MESSAGE_COLUMNS)
-    return updated.unionByName(inserted).unionByName(unkeyed)
+    if small_batch:
+        matched = (t.join(b, cond, "inner").select(F.col("_bh").alias("_h"), F.col("_bkey").alias("key"),
+                                                   F.col("_bvalue").alias("value")).distinct())
+        inserted = keyed.join(F.broadcast(matched), ["_h", "key", "value"], "left_anti")
+    else:
+        target_ids = t.where(F.col("_h").isNotNull()).select("_h", "key", "value").distinct()
+        inserted = keyed.join(target_ids, ["_h", "key", "value"], "left_anti")
+    return updated.unionByName(inserted.select(*MESSAGE_COLUMNS)).unionByName(unkeyed)
 
 
 def latest_per_invoice_number(messages: DataFrame) -> DataFrame:
