@@ -104,18 +104,18 @@ def records_after(records: DataFrame, starts: DataFrame) -> DataFrame:
 def latest_per_identity(messages: DataFrame) -> DataFrame:
     """Keep, per identity (non-null key and payload), only its latest-timestamp row.
 
-    Rows without an identity pass unchanged and are not deduplicated. The
-    grouping is partial on the map side, so redelivered twins collapse before
-    the shuffle even when one identity is very frequent.
+    Rows without an identity pass unchanged and are not deduplicated: each
+    forms a group of its own. One aggregation does both, so the input is
+    read and decoded once; it is partial on the map side, so redelivered
+    twins collapse before the shuffle even when one identity is very frequent.
     """
-    ident = has_identity(F.col("key"), F.col("value"))
-    with_id = messages.where(ident)
-    without_id = messages.where(~ident | ident.isNull())
-    latest = (with_id.groupBy("key", "value")
-              .agg(F.max(F.struct("timestamp", "topic")).alias("_last"))
-              .select("key", "value", F.col("_last.topic").alias("topic"),
-                      F.col("_last.timestamp").alias("timestamp")))
-    return latest.unionByName(without_id.select(*MESSAGE_COLUMNS))
+    ident = F.coalesce(has_identity(F.col("key"), F.col("value")), F.lit(False))
+    solo = F.when(~ident, F.monotonically_increasing_id())
+    latest = (messages.select(*MESSAGE_COLUMNS)
+              .groupBy("key", "value", solo.alias("_solo"))
+              .agg(F.max(F.struct("timestamp", "topic")).alias("_last")))
+    return latest.select("key", "value", F.col("_last.topic").alias("topic"),
+                         F.col("_last.timestamp").alias("timestamp"))
 
 
 def merge_messages(target: DataFrame, batch: DataFrame, deduplicate: bool = True,
@@ -140,10 +140,9 @@ def merge_messages(target: DataFrame, batch: DataFrame, deduplicate: bool = True
       found no target row in that same broadcast join.
     """
     batch = latest_per_identity(batch) if deduplicate else batch.select(*MESSAGE_COLUMNS)
-    ident = has_identity(F.col("key"), F.col("value"))
-    keyed = batch.where(ident).withColumn("_h", identity_hash(F.col("key"), F.col("value")))
-    unkeyed = batch.where(~ident | ident.isNull()).select(*MESSAGE_COLUMNS)
-
+    # Rows without identity get a null hash: they never match in either join,
+    # so they are inserted, without splitting the batch into two reads.
+    keyed = batch.withColumn("_h", identity_hash(F.col("key"), F.col("value")))
     t = target.select(*MESSAGE_COLUMNS).withColumn("_h", identity_hash(F.col("key"), F.col("value")))
     b = keyed.select(F.col("_h").alias("_bh"), F.col("key").alias("_bkey"),
                      F.col("value").alias("_bvalue"), F.col("topic").alias("_btopic"),
@@ -163,7 +162,16 @@ def merge_messages(target: DataFrame, batch: DataFrame, deduplicate: bool = True
     else:
         target_ids = t.where(F.col("_h").isNotNull()).select("_h", "key", "value").distinct()
         inserted = keyed.join(target_ids, ["_h", "key", "value"], "left_anti")
-    return updated.unionByName(inserted.select(*MESSAGE_COLUMNS)).unionByName(unkeyed)
+    return updated.unionByName(inserted.select(*MESSAGE_COLUMNS))
+
+
+def with_payload(records: DataFrame) -> DataFrame:
+    """Records whose value decodes to a non-null payload: not null, not empty, not blank.
+
+    Tested on the raw bytes, so the filter never parses the JSON.
+    """
+    text = utf8_text(F.col("value"))
+    return records.where(F.col("value").isNotNull() & ~text.rlike("^[ \\t\\r\\n]*\\z"))
 
 
 def latest_per_invoice_number(messages: DataFrame) -> DataFrame:

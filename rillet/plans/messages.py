@@ -160,16 +160,16 @@ def message_dedup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invoice_upsert_by_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest delivered version of each invoice number."""
-    decoded = _decoded_invoices(spark, tables_dir, keep=["partition", "offset"])
-    latest = M.latest_per_invoice_number(decoded)
+    records = M.with_payload(M.subscribe(_records(spark, tables_dir), INVOICE_TOPIC))
+    latest = M.latest_per_invoice_number(M.decode_messages(records, keep=["partition", "offset"]))
     fields = INVOICE_SCHEMA.fieldNames()
     return latest.select("invoice_number", "key", *[F.col("value")[f].alias(f) for f in fields], "timestamp")
 
 
 def topic_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded invoice messages flattened into line items."""
-    decoded = _decoded_invoices(spark, tables_dir).where(F.col("value").isNotNull())
-    return I.flatten_invoices(decoded.select("value.*"))
+    records = M.with_payload(M.subscribe(_records(spark, tables_dir), INVOICE_TOPIC))
+    return I.flatten_invoices(M.decode_messages(records).select("value.*"))
 
 
 def topic_from_latest(spark: SparkSession, tables_dir: str, start_time: str = LATEST_START_TIME) -> DataFrame:
