@@ -23,6 +23,20 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def period_pieces(body: Column | str) -> Column:
+    """The pieces of a file body between periods, the last one included even when empty."""
+    return F.split(_as_col(body), "\\.", -1)
+
+
+def records_of_pieces(pieces: Column | str) -> Column:
+    """Records from :func:`period_pieces`: the last piece counts only when non-empty."""
+    pieces = _as_col(pieces)
+    return F.when(
+        F.element_at(pieces, -1) == F.lit(""),
+        F.slice(pieces, 1, F.size(pieces) - 1),
+    ).otherwise(pieces)
+
+
 def period_records(body: Column | str) -> Column:
     """Array of the records of a file body, split at every period.
 
@@ -30,11 +44,7 @@ def period_records(body: Column | str) -> Column:
     when non-empty, and an empty body has no records, which is how a text
     reader with a period as line separator treats a file.
     """
-    pieces = F.split(_as_col(body), "\\.", -1)
-    return F.when(
-        F.element_at(pieces, -1) == F.lit(""),
-        F.slice(pieces, 1, F.size(pieces) - 1),
-    ).otherwise(pieces)
+    return records_of_pieces(period_pieces(body))
 
 
 def space_tokens(record: Column | str) -> Column:

@@ -101,11 +101,15 @@ def store_invoice_counts(invoices: DataFrame) -> DataFrame:
     so the hot store spreads over many tasks, then per store with a map-side
     partial count, so no task ever holds one store's invoices.
     """
-    per_invoice = (invoices.where(F.col("StoreID").isNotNull())
-                   .groupBy("StoreID", "InvoiceNumber").agg(F.count(F.lit(1)).alias("_lines")))
-    return per_invoice.groupBy("StoreID").agg(
+    # Null stores are dropped after aggregating (count(StoreID) is 0 only for
+    # the null group): a filter on StoreID would be pushed into the JSON
+    # parse of a lazily parsed input and run it twice.
+    per_invoice = invoices.groupBy("StoreID", "InvoiceNumber").agg(F.count(F.lit(1)).alias("_lines"))
+    per_store = per_invoice.groupBy("StoreID").agg(
         F.sum("_lines").cast("bigint").alias("lines"),
-        F.count("InvoiceNumber").cast("bigint").alias("invoices"))
+        F.count("InvoiceNumber").cast("bigint").alias("invoices"),
+        F.count("StoreID").alias("_present"))
+    return per_store.where(F.col("_present") > 0).drop("_present")
 
 
 def line_items_per_store(invoices: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from rillet.functions.identity import has_identity, identity_hash
 from rillet.functions.json_checks import keep_flagged, with_json_problem
 from rillet.operators.ranking import global_position
+from rillet.session import ensure_checkpoint_dir
 from rillet.schemas import INVOICE_SCHEMA
 
 MESSAGE_COLUMNS = ["key", "value", "topic", "timestamp"]
@@ -111,8 +112,10 @@ def latest_per_identity(messages: DataFrame) -> DataFrame:
     """
     ident = F.coalesce(has_identity(F.col("key"), F.col("value")), F.lit(False))
     solo = F.when(~ident, F.monotonically_increasing_id())
+    # The identity hash leads the grouping keys, so sorting on them compares
+    # a long before it ever compares payloads.
     latest = (messages.select(*MESSAGE_COLUMNS)
-              .groupBy("key", "value", solo.alias("_solo"))
+              .groupBy(identity_hash(F.col("key"), F.col("value")).alias("_h"), "key", "value", solo.alias("_solo"))
               .agg(F.max(F.struct("timestamp", "topic")).alias("_last")))
     return latest.select("key", "value", F.col("_last.topic").alias("topic"),
                          F.col("_last.timestamp").alias("timestamp"))
@@ -140,6 +143,11 @@ def merge_messages(target: DataFrame, batch: DataFrame, deduplicate: bool = True
       found no target row in that same broadcast join.
     """
     batch = latest_per_identity(batch) if deduplicate else batch.select(*MESSAGE_COLUMNS)
+    if not small_batch:
+        # The batch feeds both joins; cut it once into the shared checkpoint
+        # folder so a lazily decoded batch is not parsed again per join.
+        ensure_checkpoint_dir(batch.sparkSession)
+        batch = batch.checkpoint()
     # Rows without identity get a null hash: they never match in either join,
     # so they are inserted, without splitting the batch into two reads.
     keyed = batch.withColumn("_h", identity_hash(F.col("key"), F.col("value")))

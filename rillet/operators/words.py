@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.text import is_plain_word, normalise_token, period_records, space_tokens
+from rillet.functions.text import (is_plain_word, normalise_token, period_pieces, records_of_pieces,
+                                   space_tokens)
 
 
 def records_from_bodies(df: DataFrame, body_col: str = "body", keep: list[str] | None = None,
                         out_col: str = "value") -> DataFrame:
     """One row per period-delimited record of each file body, with ``keep`` columns."""
     keep = keep or []
-    return df.select(*keep, F.explode(period_records(body_col)).alias(out_col))
+    # Split once in its own projection; the record rule reads the pieces three times.
+    pieces = df.select(*keep, period_pieces(body_col).alias("_pieces"))
+    return pieces.select(*keep, F.explode(records_of_pieces("_pieces")).alias(out_col))
 
 
 def tokens(records: DataFrame, record_col: str = "value", keep: list[str] | None = None,
