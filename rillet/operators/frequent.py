@@ -10,8 +10,8 @@ never above it, where N is the number of items summarised (Agarwal et al.,
 
 from __future__ import annotations
 
-import sys
 import math
+import sys
 
 import pyarrow as pa
 import pyarrow.compute as pc
