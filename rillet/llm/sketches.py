@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECES = r"(?<=[.,;:!?|\n])\s*"
+PIECES = r"(?<=[.!?|\n])\s*"
 ROWS = 3
 FINGERPRINT_WIDTH = 4
 WIDTHS = (8, 32, 256)
 PER_GROUP = 8
-PEELINGS = 6
+PEELINGS = 12
 
 
 def let(value: Column, body) -> Column:
@@ -28,82 +28,87 @@ def let(value: Column, body) -> Column:
 
 
 def paragraph_digests(text: Column, pieces: str = PIECES) -> Column:
-    """Distinct 64-bit digests of a text's paragraphs, here the stretches between punctuation marks."""
+    """Distinct 64-bit digests of a text's paragraphs, here its sentences and lines."""
     parts = F.filter(F.split(text, pieces), lambda p: p != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _cell(digest: Column, row: Column, width: int) -> Column:
-    """The digest's cell in one row: 12 bits of it for each row, below those that pick its group."""
-    return F.call_function("shiftrightunsigned", digest, (row * 12).cast("int")).bitwiseAND(F.lit(width - 1).cast("bigint"))
+def _entries(digests: Column, sign) -> Column:
+    """What a digest adds to a sketch: sign, digest, check sum, and its cell in each row.
 
+    A row uses twelve bits of the digest, apart from those that pick its group.
+    """
+    return F.transform(digests, lambda d: _entry(d, F.lit(sign)))
 
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(1))
 
+def _entry(digest: Column, sign: Column) -> Column:
+    bits = [F.shiftrightunsigned(digest, 12 * row).bitwiseAND(F.lit(0xFFF)).cast("int").alias(f"row{row}") for row in range(ROWS)]
+    return F.struct(sign.alias("n"), digest.alias("digest"), F.xxhash64(digest, F.lit(1)).alias("check"), *bits)
 
-def sketch(signed: Column, width: int) -> Column:
-    """Cells (n, digest, check) of an array of (digest, sign), three rows of ``width`` one after another."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("digest"), F.lit(0).cast("bigint").alias("check"))
-
-    def fill(i: Column) -> Column:
-        row, column = F.floor(i / width), (i % width).cast("bigint")
-        return F.aggregate(F.filter(signed, lambda s: _cell(s["digest"], row, width) == column), empty, _add)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(ROWS * width - 1)), fill)
+def _add(cell: Column, entry: Column) -> Column:
+    return F.struct((cell["n"] + entry["n"]).alias("n"), cell["digest"].bitwiseXOR(entry["digest"]).alias("digest"),
+                    cell["check"].bitwiseXOR(entry["check"]).alias("check"))
 
 
-def _add(cell: Column, s: Column) -> Column:
-    return F.struct((cell["n"] + s["sign"]).alias("n"), cell["digest"].bitwiseXOR(s["digest"]).alias("digest"),
-                    cell["check"].bitwiseXOR(_check(s["digest"])).alias("check"))
+def sketch(entries: Column, width: int) -> Column:
+    """The cells (n, digest, check) of each row, ``width`` to a row."""
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("digest"), F.lit(0).cast("bigint").alias("check"))
+    places = F.sequence(F.lit(0), F.lit(width - 1))
+    row = lambda r: F.transform(places, lambda i: F.aggregate(
+        F.filter(entries, lambda e: e[f"row{r}"].bitwiseAND(F.lit(width - 1)) == i), empty, _add))
+    return F.struct(*[row(r).alias(f"cells{r}") for r in range(ROWS)])
 
 
 def peel(cells: Column, width: int) -> Column:
     """Recover the digests of a subtracted sketch: found (their number) and stuck (those left in it)."""
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
+    start = F.struct(*[cells[f"cells{r}"].alias(c) for r, c in enumerate("abc")], F.lit(0).alias("turn"), F.lit(0).alias("found"))
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("digest"), F.lit(0).cast("bigint").alias("check"))
+    pure = lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["digest"], F.lit(1)))
 
-    def round_(state: Column, _: Column) -> Column:
-        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["digest"])))
-        known = F.array_distinct(F.transform(pure, lambda c: F.struct(c["digest"].alias("digest"), (-c["n"]).alias("sign"))))
+    def take(state: Column, _: Column) -> Column:
+        """Take the digests that are alone in a cell of row a out of all rows; row b is next."""
+        place = lambda digest, ahead: F.call_function(
+            "shiftrightunsigned", digest, (state["turn"] + ahead) % ROWS * 12).bitwiseAND(F.lit(width - 1)).cast("int")
+        alone = F.transform(F.filter(state["a"], lambda c: (c["digest"] != 0) & pure(c)), lambda c: F.struct(
+            (-c["n"]).alias("n"), c["digest"].alias("digest"), c["check"].alias("check"),
+            place(c["digest"], 1).alias("b"), place(c["digest"], 2).alias("c")))
 
         def without(known: Column) -> Column:
-            def clear(c: Column, i: Column) -> Column:
-                row, column = F.floor(i / width), (i % width).cast("bigint")
-                return F.when(c["n"].eqNullSafe(0) & (c["digest"] == 0), c).otherwise(
-                    F.aggregate(F.filter(known, lambda s: _cell(s["digest"], row, width) == column), c, _add))
-            return F.struct(F.transform(state["cells"], clear).alias("cells"), (state["found"] + F.size(known)).alias("found"))
+            clear = lambda row: F.transform(state[row], lambda c, i: F.aggregate(F.filter(known, lambda e: e[row] == i), c, _add))
+            rest = F.transform(state["a"], lambda c: F.when((c["digest"] != 0) & pure(c), empty).otherwise(c))
+            return F.struct(clear("b").alias("a"), clear("c").alias("b"), rest.alias("c"),
+                            (state["turn"] + 1).alias("turn"), (state["found"] + F.size(known)).alias("found"))
 
-        return F.when(F.exists(state["cells"], lambda c: c["digest"] != 0), let(known, without)).otherwise(state)
+        return F.when(F.exists(state["a"], lambda c: c["digest"] != 0), let(alone, without)).otherwise(state)
 
-    done = F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, round_)
-    left = lambda s: F.aggregate(F.slice(s["cells"], 1, width), F.lit(0),
-                                 lambda n, c: n + F.when(c["digest"] != 0, F.greatest(F.abs(c["n"]), F.lit(2))).otherwise(0))
+    done = F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, take)
+    left = lambda s: F.aggregate(s["a"], F.lit(0), lambda n, c: n + F.when(
+        c["digest"] != 0, F.greatest(F.abs(c["n"]), F.lit(2))).otherwise(0))
     return let(done, lambda s: F.struct(s["found"].alias("found"), left(s).alias("stuck")))
 
 
-def _groups(signed: Column) -> Column:
+def _groups(entries: Column) -> Column:
     """Split digests by their top bits into groups of about ``PER_GROUP``, in two steps so that
     the work stays well below the square of their number."""
-    side = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(signed) / PER_GROUP))).cast("int")
+    side = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(entries) / PER_GROUP))).cast("int")
     part = lambda values, shift, i: F.filter(
-        values, lambda s: F.pmod(F.shiftrightunsigned(s["digest"], shift), side.cast("bigint")) == i)
+        values, lambda e: F.shiftrightunsigned(e["digest"], shift).bitwiseAND(F.lit(0x1FFF)) % side == i)
     every = F.sequence(F.lit(0), side - 1)
     return F.flatten(F.transform(every, lambda i: let(
-        part(signed, 50, i), lambda outer: F.transform(every, lambda j: part(outer, 37, j)))))
+        part(entries, 50, i), lambda outer: F.transform(every, lambda j: part(outer, 37, j)))))
 
 
 def differing(a: Column, b: Column) -> Column:
     """How many digests are in only one of two digest arrays, recovered from subtracted sketches."""
-    mark = lambda digests, sign: F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("sign")))
-
     def attempt(group: Column, widths: tuple[int, ...]) -> Column:
         tried = peel(sketch(group, widths[0]), widths[0])
         if len(widths) == 1:
             return let(tried, lambda r: r["found"] + r["stuck"])
         return let(tried, lambda r: F.when(r["stuck"] == 0, r["found"]).otherwise(attempt(group, widths[1:])))
 
-    return let(F.concat(mark(a, 1), mark(b, -1)), lambda signed: F.aggregate(
-        _groups(signed), F.lit(0), lambda n, group: n + F.when(F.size(group) == 0, 0).otherwise(attempt(group, WIDTHS))))
+    return let(F.concat(_entries(a, 1), _entries(b, -1)), lambda entries: F.aggregate(
+        _groups(entries), F.lit(0), lambda n, group: n + F.when(F.size(group) == 0, 0).otherwise(attempt(group, WIDTHS))))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -114,7 +119,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 def fingerprint(digests: Column) -> Column:
     """The smallest sketch of a digest array as text: count, digests and check sums of each cell in hex."""
-    signed = F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(1).alias("sign")))
     cell = lambda c: F.concat(F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["digest"]), 16, "0"),
                               F.lpad(F.hex(c["check"].bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
-    return F.lower(F.array_join(F.transform(sketch(signed, FINGERPRINT_WIDTH), cell), ""))
+    table = sketch(_entries(digests, 1), FINGERPRINT_WIDTH)
+    rows = let(table, lambda t: F.concat(*[t[f"cells{r}"] for r in range(ROWS)]))
+    return F.lower(F.array_join(F.transform(rows, cell), ""))
