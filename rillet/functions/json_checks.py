@@ -97,7 +97,9 @@ def with_json_problem(df: DataFrame, text_col: str, schema: T.StructType, out_co
     """
     text = F.col(text_col)
     parsed = df.withColumn("_jv", F.try_parse_json(text))
-    is_object = F.col("_jv").isNotNull() & text.rlike("^[ \\t\\r\\n]*\\{")
+    # The variant parser rejects repeated names, which are legal JSON; only then is the text parsed again.
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,string>>")
+    is_object = text.rlike("^[ \\t\\r\\n]*\\{") & F.coalesce(F.size(whole) == 2, F.lit(False))
     members = parsed.select("*", is_object.alias("_jobj"),
                             *[_member(F.col("_jv"), f.name).alias(f"_jm{i}") for i, f in enumerate(schema.fields)])
     facts = []
@@ -120,6 +122,19 @@ def with_json_problem(df: DataFrame, text_col: str, schema: T.StructType, out_co
     return staged.select(*df.columns, problem.alias(out_col))
 
 
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """Parse text that is one JSON object; anything else gives a struct of nulls, blank or null text null.
+
+    The JSON parser stops after the first value. Inside an array that a null closes, text after the
+    object makes the array longer or malformed, so it does not go unnoticed.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema))
+    nothing = F.lit(None).cast(schema)
+    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    one = F.transform(F.array(wrapped), lambda a: F.when(F.size(a) == 2, F.get(a, 0)))
+    return F.when(text.isNull() | is_blank(text), nothing).otherwise(F.coalesce(F.get(one, 0), nulls))
+
+
 def is_blank(text: Column) -> Column:
     """True for a line that holds only JSON white space (space, tab, CR, LF) or nothing."""
     return text.rlike("^[ \\t\\r\\n]*\\z")

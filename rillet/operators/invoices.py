@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.functions.json_checks import is_blank, keep_flagged, with_json_problem
+from rillet.functions.json_checks import is_blank, keep_flagged, parse_object, with_json_problem
 from rillet.schemas import INVOICE_FIELDS, INVOICE_SCHEMA
 
 
@@ -29,7 +29,7 @@ def parse_json_lines(df: DataFrame, line_col: str = "line", schema: T.StructType
     # with a pattern keeps the parse out of the filter, so each line is
     # parsed once, and only for the fields the query reads.
     lines = df.where(~is_blank(F.col(line_col)))
-    parsed = lines.select(*keep, F.from_json(F.col(line_col), schema).alias("_rec"))
+    parsed = lines.select(*keep, parse_object(F.col(line_col), schema).alias("_rec"))
     return parsed.select(*keep, *[F.col("_rec")[f.name].alias(f.name) for f in schema.fields])
 
 
@@ -57,8 +57,9 @@ def unnest(df: DataFrame, array_col: str, lift: list[str], keep: list[str] | Non
     clashes = sorted({n for n in names if names.count(n) > 1})
     if clashes:
         raise ValueError(f"flattening would repeat column names: {clashes}")
-    exploded = df.select(*keep, *lift, F.explode(array_col).alias("_element"))
-    return exploded.select(*lifted)
+    # A plain explode makes Spark filter on the array first, which would parse its JSON twice.
+    exploded = df.select(*keep, *lift, F.posexplode_outer(array_col).alias("_place", "_element"))
+    return exploded.where(F.col("_place").isNotNull()).select(*lifted)
 
 
 def flatten_invoices(invoices: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.identity import has_identity, identity_hash
-from rillet.functions.json_checks import keep_flagged, with_json_problem
+from rillet.functions.json_checks import keep_flagged, parse_object, with_json_problem
 from rillet.operators.ranking import global_position
 from rillet.session import ensure_checkpoint_dir
 from rillet.schemas import INVOICE_SCHEMA
@@ -41,7 +41,7 @@ def decode_messages(records: DataFrame, schema: T.StructType = INVOICE_SCHEMA,
     keep = keep or []
     return records.select(
         utf8_text(F.col("key")).alias("key"),
-        F.from_json(utf8_text(F.col("value")), schema).alias("value"),
+        parse_object(utf8_text(F.col("value")), schema).alias("value"),
         "topic", "timestamp", *keep)
 
 
@@ -121,55 +121,36 @@ def latest_per_identity(messages: DataFrame) -> DataFrame:
                          F.col("_last.timestamp").alias("timestamp"))
 
 
-def merge_messages(target: DataFrame, batch: DataFrame, deduplicate: bool = True,
-                   small_batch: bool = False) -> DataFrame:
+def merge_messages(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of decoded messages into a target table on key plus whole payload.
 
     Target rows whose identity appears in the batch, duplicates included,
     take the batch row's topic and timestamp and stay; batch rows whose
     identity is not in the target are inserted; rows with a null key or null
-    payload never match and are always inserted. Nothing is deleted. With
-    ``deduplicate`` the batch is first reduced to its latest row per identity.
-
-    Plans. Both join on the identity hash plus full equality.
-
-    * Default: the target is joined once (left outer) to the batch, and the
-      inserts are the batch identities missing from the target's distinct
-      identities (a map-side distinct, then an anti join). AQE may split a
-      skewed target partition or broadcast a small side at run time.
-    * ``small_batch``: for a batch whose size is bounded by the caller (a
-      micro-batch under a per-trigger record cap), the batch is broadcast and
-      the target is never shuffled; the inserts are the batch identities that
-      found no target row in that same broadcast join.
+    payload never match and are always inserted. Nothing is deleted. The batch
+    is first reduced to its latest row per identity.
+
+    The target is joined once (left outer) to the batch, and the inserts are the
+    batch identities missing from the target's distinct identities. Spark picks
+    the joins by the sizes it finds and may split a skewed partition of either.
     """
-    batch = latest_per_identity(batch) if deduplicate else batch.select(*MESSAGE_COLUMNS)
-    if not small_batch:
-        # The batch feeds both joins; cut it once into the shared checkpoint
-        # folder so a lazily decoded batch is not parsed again per join.
-        ensure_checkpoint_dir(batch.sparkSession)
-        batch = batch.checkpoint()
-    # Rows without identity get a null hash: they never match in either join,
-    # so they are inserted, without splitting the batch into two reads.
-    keyed = batch.withColumn("_h", identity_hash(F.col("key"), F.col("value")))
-    t = target.select(*MESSAGE_COLUMNS).withColumn("_h", identity_hash(F.col("key"), F.col("value")))
+    # The batch feeds both joins; cut it once into the shared checkpoint
+    # folder so a lazily decoded batch is not parsed again per join.
+    ensure_checkpoint_dir(batch.sparkSession)
+    # Rows without an identity never match; a hash of the delivery spreads them over partitions.
+    spread = F.coalesce(identity_hash(F.col("key"), F.col("value")), F.xxhash64("key", "topic", "timestamp"))
+    keyed = latest_per_identity(batch).checkpoint().withColumn("_h", spread)
+    t = target.select(*MESSAGE_COLUMNS).withColumn("_h", spread)
     b = keyed.select(F.col("_h").alias("_bh"), F.col("key").alias("_bkey"),
                      F.col("value").alias("_bvalue"), F.col("topic").alias("_btopic"),
                      F.col("timestamp").alias("_bts"))
-    if small_batch:
-        b = F.broadcast(b)
     cond = (t["_h"] == b["_bh"]) & (t["key"] == b["_bkey"]) & (t["value"] == b["_bvalue"])
     updated = t.join(b, cond, "left").select(
         "key", "value",
         F.when(F.col("_bh").isNotNull(), F.col("_btopic")).otherwise(F.col("topic")).alias("topic"),
         F.when(F.col("_bh").isNotNull(), F.col("_bts")).otherwise(F.col("timestamp")).alias("timestamp"))
-
-    if small_batch:
-        matched = (t.join(b, cond, "inner").select(F.col("_bh").alias("_h"), F.col("_bkey").alias("key"),
-                                                   F.col("_bvalue").alias("value")).distinct())
-        inserted = keyed.join(F.broadcast(matched), ["_h", "key", "value"], "left_anti")
-    else:
-        target_ids = t.where(F.col("_h").isNotNull()).select("_h", "key", "value").distinct()
-        inserted = keyed.join(target_ids, ["_h", "key", "value"], "left_anti")
+    target_ids = t.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("_h", "key", "value").distinct()
+    inserted = keyed.join(target_ids, ["_h", "key", "value"], "left_anti")
     return updated.unionByName(inserted.select(*MESSAGE_COLUMNS))
 
 
@@ -189,8 +170,9 @@ def latest_per_invoice_number(messages: DataFrame) -> DataFrame:
     Needs ``partition`` and ``offset`` columns besides the decoded message
     columns. Null payloads and null invoice numbers are ignored.
     """
-    valid = messages.where(F.col("value").isNotNull() & F.col("value.InvoiceNumber").isNotNull())
-    latest = (valid.groupBy(F.col("value.InvoiceNumber").alias("invoice_number"))
-              .agg(F.max(F.struct("timestamp", "partition", "offset", "key", "value")).alias("_last")))
+    # Records without a number are dropped after grouping: a filter before it would parse payloads twice.
+    latest = (messages.groupBy(F.col("value.InvoiceNumber").alias("invoice_number"))
+              .agg(F.max(F.struct("timestamp", "partition", "offset", "key", "value")).alias("_last"))
+              .where(F.col("invoice_number").isNotNull()))
     return latest.select("invoice_number", F.col("_last.key").alias("key"),
                          F.col("_last.value").alias("value"), F.col("_last.timestamp").alias("timestamp"))

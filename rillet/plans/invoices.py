@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.operators import invoices as I
 from rillet.operators.messages import encode_messages
 from rillet.schemas import INVOICE_FIELDS, INVOICE_SCHEMA
+from rillet.session import new_work_path
 from rillet.sources.files import stream_json_lines
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.sinks import append_stream, foreach_batch
@@ -72,40 +73,29 @@ def silver_job(spark: SparkSession, bronze_path: str, silver_path: str, checkpoi
                          trigger_for(mode, interval), query_name)
 
 
-def split_lines(lines: DataFrame, bronze_path: str, quarantine_path: str) -> None:
+def split_lines(lines: DataFrame, bronze_path: str, quarantine_path: str, batch_id: int = 0) -> None:
     """Write good landed lines to the bronze table and bad ones to the quarantine table.
 
-    ``lines`` has feed_id, file_name, line_no and line. Both writes append.
-    The classification is computed once and reused for both tables.
+    ``lines`` has feed_id, file_name, line_no and line. The classification is computed once and
+    reused for both tables. Each batch has a ``batch_id=N`` folder of its own in either table, so
+    repeating a batch replaces its output and adds nothing.
     """
-    checked = I.line_problems(lines).persist()
+    checked = I.line_problems(lines.select("feed_id", "file_name", "line_no", "line")).persist()
     try:
         good = I.parse_json_lines(checked.where(F.col("reason").isNull()), "line")
-        good.write.mode("append").parquet(bronze_path)
+        good.write.mode("overwrite").parquet(f"{bronze_path}/batch_id={batch_id}")
         (checked.where(F.col("reason").isNotNull())
          .select("feed_id", "file_name", "line_no", "reason", "line")
-         .write.mode("append").parquet(quarantine_path))
+         .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
     finally:
         checked.unpersist()
 
 
 def quarantine_stream_job(lines: DataFrame, bronze_path: str, quarantine_path: str, checkpoint: str,
                           mode: str = "continuous", interval: str = "20 seconds") -> StreamingQuery:
-    """Streaming form of :func:`split_lines`, one split per micro-batch.
-
-    Each batch writes into ``batch_id=N`` folders in overwrite mode, so a
-    retried batch replaces its own output.
-    """
+    """Streaming form of :func:`split_lines`, one split per micro-batch."""
     def split(batch: DataFrame, batch_id: int) -> None:
-        checked = I.line_problems(batch).persist()
-        try:
-            good = I.parse_json_lines(checked.where(F.col("reason").isNull()), "line")
-            good.write.mode("overwrite").parquet(f"{bronze_path}/batch_id={batch_id}")
-            (checked.where(F.col("reason").isNotNull())
-             .select("feed_id", "file_name", "line_no", "reason", "line")
-             .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
-        finally:
-            checked.unpersist()
+        split_lines(batch, bronze_path, quarantine_path, batch_id)
 
     return foreach_batch(lines, split, checkpoint, trigger_for(mode, interval), "invoice_quarantine")
 
@@ -135,8 +125,10 @@ def invoice_store_filter(spark: SparkSession, tables_dir: str, store: str = DEFA
 
 
 def invoice_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines that are malformed or carry mistyped fields."""
-    return I.quarantined_lines(read_table(spark, tables_dir, "invoice_feed"))
+    """Split landed lines into a bronze and a quarantine table; returns the quarantined ones."""
+    base = new_work_path(spark, "invoice_feed_quarantine")
+    split_lines(read_table(spark, tables_dir, "invoice_feed"), f"{base}/bronze", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine").drop("batch_id")
 
 
 def store_invoice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

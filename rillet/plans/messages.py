@@ -29,13 +29,12 @@ from rillet.streaming.upsert import MessageTable, batch_key_for
 INVOICE_TOPIC = "invoices"
 DEFAULT_STORE = "S00000"
 # Start time of the "start from latest" example: 2026-03-16 00:00:00 UTC.
-LATEST_START_TIME = "2026-03-16 00:00:00"
+LATEST_START_TIME = "2026-03-16 00:00:00+00:00"
 
 
-def store_sql(view: str, store: str = DEFAULT_STORE) -> str:
-    """SQL keeping one store's messages of a micro-batch offered as ``view``."""
-    quoted = store.replace("'", "''")
-    return f"SELECT * FROM {view} WHERE key = '{quoted}'"
+def store_sql(view: str) -> str:
+    """SQL keeping the messages of store ``:store`` of a micro-batch offered as ``view``."""
+    return f"SELECT * FROM {view} WHERE key = :store"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,11 +93,12 @@ def replay_job(records_from_earliest: DataFrame, table: MessageTable, checkpoint
 
 
 def sql_job(records: DataFrame, sql: str, view_name: str, out_path: str, checkpoint: str,
-            topics=(INVOICE_TOPIC,), mode: str = "continuous", interval: str = "10 seconds") -> StreamingQuery:
-    """Run a caller's SQL over every decoded micro-batch and append each result."""
+            topics=(INVOICE_TOPIC,), mode: str = "continuous", interval: str = "10 seconds",
+            args: dict | None = None) -> StreamingQuery:
+    """Run a caller's SQL, with its named parameters, over every decoded micro-batch and append each result."""
     decoded = M.decode_messages(M.subscribe(records, list(topics)))
     return sql_per_batch(decoded, sql, view_name, out_path, checkpoint, trigger_for(mode, interval),
-                         query_name="topic_sql")
+                         query_name="topic_sql", args=args)
 
 
 def running_key_count_job(records: DataFrame, table_path: str, checkpoint: str,

@@ -32,7 +32,9 @@ def overwrite_table(df: DataFrame, path: str | None = None, fmt: str = "parquet"
 
 def _stream_writer(df: DataFrame, checkpoint: str, trigger: dict, query_name: str | None,
                    output_mode: str):
-    w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+    w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if trigger:  # without one, micro-batches follow each other
+        w = w.trigger(**trigger)
     return w.queryName(query_name) if query_name else w
 
 
@@ -68,16 +70,19 @@ def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoin
 
 
 def sql_per_batch(df: DataFrame, sql: str, view_name: str, out_path: str, checkpoint: str,
-                  trigger: dict, query_name: str | None = None, fmt: str = "parquet") -> StreamingQuery:
+                  trigger: dict, query_name: str | None = None, fmt: str = "parquet",
+                  args: dict | None = None) -> StreamingQuery:
     """Run ``sql`` over every micro-batch, offered under ``view_name`` in the batch's own session.
 
+    ``args`` fills named parameters such as ``:store``.
+
     Each batch's result lands in its own ``batch_id=N`` folder under
     ``out_path``, written in overwrite mode, so a retried batch replaces its
     own output and never duplicates it.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.createOrReplaceTempView(view_name)
-        result = batch.sparkSession.sql(sql)
+        result = batch.sparkSession.sql(sql, args=args or {})
         result.write.format(fmt).mode("overwrite").save(f"{out_path}/batch_id={batch_id}")
 
     return foreach_batch(df, run, checkpoint, trigger, query_name)

@@ -151,14 +151,13 @@ def test_merge_rules(spark):
                            ("S1", payload("1", 6.0), "invoices", t2), ("S1", nan, "invoices", t2),
                            (None, payload("2", 1.0), "invoices", t2), ("S2", None, "invoices", t2),
                            ("S2", None, "invoices", t3)])
-    for small in (False, True):
-        got = sorted(((r.key or ""), r.value.InvoiceNumber if r.value else "", str(r.value.TotalAmount) if r.value else "",
-                      r.topic, r.timestamp) for r in M.merge_messages(target, batch, small_batch=small).collect())
-        assert got == sorted([
-            ("S1", "1", "5.0", "invoices", t3), ("S1", "1", "5.0", "invoices", t3),
-            ("S1", "n", "nan", "invoices", t2), ("", "2", "1.0", "old", t1),
-            ("S1", "1", "6.0", "invoices", t2), ("", "2", "1.0", "invoices", t2),
-            ("S2", "", "", "invoices", t2), ("S2", "", "", "invoices", t3)])
+    got = sorted(((r.key or ""), r.value.InvoiceNumber if r.value else "", str(r.value.TotalAmount) if r.value else "",
+                  r.topic, r.timestamp) for r in M.merge_messages(target, batch).collect())
+    assert got == sorted([
+        ("S1", "1", "5.0", "invoices", t3), ("S1", "1", "5.0", "invoices", t3),
+        ("S1", "n", "nan", "invoices", t2), ("", "2", "1.0", "old", t1),
+        ("S1", "1", "6.0", "invoices", t2), ("", "2", "1.0", "invoices", t2),
+        ("S2", "", "", "invoices", t2), ("S2", "", "", "invoices", t3)])
 
 
 def test_newest_first_shares_positions(spark):

@@ -47,8 +47,8 @@ def test_upsert_twice_equals_once(spark, rows):
     batch = spark.createDataFrame(msgs, LANDED_MESSAGE_SCHEMA)
     keyed = batch.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     empty = spark.createDataFrame([], LANDED_MESSAGE_SCHEMA)
-    once = M.merge_messages(empty, keyed, small_batch=True).checkpoint()
-    twice = M.merge_messages(once, keyed, small_batch=True)
+    once = M.merge_messages(empty, keyed).checkpoint()
+    twice = M.merge_messages(once, keyed)
     assert_same_rows(twice.collect(), once.collect())
 
 
@@ -58,7 +58,8 @@ def test_split_lines_loses_none(spark, workdir):
         [(1, "f", 1, '{"InvoiceNumber":"1"}'), (2, "f", 2, '{"InvoiceNumber":'),
          (3, "f", 3, '{"NumberOfItems":"three"}'), (4, "f", 4, "  ")],
         "feed_id bigint, file_name string, line_no int, line string")
-    split_lines(lines, f"{workdir}/bronze", f"{workdir}/quarantine")
+    for _ in range(2):
+        split_lines(lines, f"{workdir}/bronze", f"{workdir}/quarantine")
     good = spark.read.parquet(f"{workdir}/bronze").collect()
     bad = {r.feed_id: r.reason for r in spark.read.parquet(f"{workdir}/quarantine").collect()}
     assert [r.InvoiceNumber for r in good] == ["1"]

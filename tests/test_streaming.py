@@ -110,7 +110,7 @@ def test_upsert_stream_adds_no_rows_for_redeliveries(spark, workdir):
     # Made-up records: a delivery, its redelivery, a record without key, another topic.
     topic_files(spark, topic, [(b"S1", one, "invoices", 0, 0, T0, 0), (None, one, "invoices", 0, 1, T0, 0),
                                (b"S1", one, "invoices-audit", 0, 0, T0, 0)], "w1")
-    table = MessageTable(spark, f"{workdir}/landed", buckets=4)
+    table = MessageTable(spark, f"{workdir}/landed")
     stream = lambda: stream_table(spark, topic, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
     drain(msg.upsert_job(stream(), table, f"{workdir}/ckpt", mode="drain"))
     topic_files(spark, topic, [(b"S1", one, "invoices", 0, 2, T0 + dt.timedelta(hours=1), 0)], "w2")
@@ -122,7 +122,7 @@ def test_upsert_stream_adds_no_rows_for_redeliveries(spark, workdir):
 
 
 def test_retried_batch_changes_nothing(spark, workdir):
-    table = MessageTable(spark, f"{workdir}/landed", buckets=4)
+    table = MessageTable(spark, f"{workdir}/landed")
     batch = spark.createDataFrame([("S1", None, "invoices", T0), (None, None, "invoices", T0)],
                                   LANDED_MESSAGE_SCHEMA)
     table.merge(batch, "q-00000001")
@@ -132,6 +132,54 @@ def test_retried_batch_changes_nothing(spark, workdir):
     assert len(first) == 2
 
 
+def test_retry_after_a_broken_write_and_a_replay(spark, workdir):
+    table = MessageTable(spark, f"{workdir}/landed")
+    rows = lambda *r: spark.createDataFrame(list(r), LANDED_MESSAGE_SCHEMA)
+    table.create(rows(("S0", None, "invoices", T0)))
+    # A first attempt that died while writing leaves a folder without a finished file.
+    write(f"{workdir}/landed/changes/q-00000001", "_temporary_part", "")
+    batch = rows(("S1", None, "invoices", T0), (None, None, "invoices", T0))
+    table.merge(batch, "q-00000001")
+    table.merge(rows(("S2", None, "invoices", T0)), "replay-00000000")
+    table.merge(batch, "q-00000001")
+    reopened = MessageTable(spark, f"{workdir}/landed")
+    assert sorted(r.key or "" for r in reopened.read().collect()) == ["", "S0", "S1", "S2"]
+    assert_same_rows(reopened.fold_into(f"{workdir}/folded").read().collect(), table.read().collect())
+
+
+def test_default_mode_runs_until_stopped(spark, workdir):
+    write(f"{workdir}/text", "1.txt", "The cat.")
+    q = words.running_word_count_job(spark, f"{workdir}/text", f"{workdir}/counts", f"{workdir}/ckpt")
+    q.processAllAvailable()
+    assert q.isActive
+    q.stop()
+    assert spark.read.parquet(f"{workdir}/counts").count() == 2
+
+
+def test_text_after_an_object_is_malformed(spark):
+    # Made-up lines: joined objects, trailing words, a repeated name, and a good line.
+    texts = ['{"InvoiceNumber":"1"}{"InvoiceNumber":"2"}', '{"InvoiceNumber":"1"} more', '{"InvoiceNumber":"1"},',
+             '{"X":1,"X":2,"InvoiceNumber":"4"}', '{"InvoiceNumber":"5"} ']
+    lines = spark.createDataFrame([(i, "f", i, t) for i, t in enumerate(texts)],
+                                  "feed_id bigint, file_name string, line_no int, line string")
+    numbers = [r.InvoiceNumber for r in I.parse_json_lines(lines, keep=["feed_id"]).orderBy("feed_id").collect()]
+    assert numbers == [None, None, None, "4", "5"]
+    assert {r.feed_id: r.reason for r in I.quarantined_lines(lines).collect()} == dict.fromkeys(range(3), "malformed")
+
+
+def test_flattening_parses_each_payload_once(spark):
+    lines = spark.createDataFrame([(FILES["c.json"],)], "line string")
+    flat = I.flatten_invoices(I.parse_json_lines(lines))
+    assert flat._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_store_names_select_only_their_rows(spark, workdir):
+    names = ["S'1", "S\\1", "x' OR '1'='1"]
+    spark.createDataFrame([(n,) for n in names], "key string").createOrReplaceTempView("stores")
+    for n in names:
+        assert [r.key for r in spark.sql(msg.store_sql("stores"), args={"store": n}).collect()] == [n]
+
+
 def test_sql_runs_in_each_batch(spark, workdir):
     topic = f"{workdir}/topic"
     topic_files(spark, topic, [(b"S00000", b'{"InvoiceNumber":"1"}', "invoices", 0, 0, T0, 0),
@@ -139,7 +187,7 @@ def test_sql_runs_in_each_batch(spark, workdir):
                                (None, b'{"InvoiceNumber":"3"}', "invoices", 0, 2, T0, 0)], "w1")
     stream = stream_table(spark, topic, TOPIC_RECORD_SCHEMA)
     drain(msg.sql_job(stream, msg.store_sql("batch_view"), "batch_view", f"{workdir}/out",
-                      f"{workdir}/ckpt", mode="drain"))
+                      f"{workdir}/ckpt", mode="drain", args={"store": "S00000"}))
     out = spark.read.parquet(f"{workdir}/out").drop("batch_id")
     assert [(r.key, r.value.InvoiceNumber) for r in out.collect()] == [("S00000", "1")]
     assert M.payload_columns(out).columns[:2] == ["key", "InvoiceNumber"]
