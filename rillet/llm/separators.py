@@ -65,7 +65,7 @@ def document_token_counts(spark: SparkSession, folder: str, separator: int, id_b
     before = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.select(
         "path", "ends", "rest",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(before), F.lit(0)).alias("begun"),
+        F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(0)).alias("begun"),
         F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"))
     starts = F.concat(F.array("begun"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0))))
     each = (stitched.where(F.size("ends") > 0)
