@@ -1,76 +1,27 @@
-"""Frequent items with a bounded error: mergeable Misra-Gries summaries.
-
-Each partition keeps at most ``k`` counters; when a merge leaves more, the
-(k+1)-th largest count is subtracted from all and non-positive counters are
-dropped. Summaries merge by adding counters and pruning the same way. The
-final estimate of every item is below its true count by at most N/(k+1), and
-never above it, where N is the number of items summarised (Agarwal et al.,
-"Mergeable Summaries", PODS 2012).
-"""
+"""Frequent items with a bounded error, from Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-import sys
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _prune(counts: dict, k: int) -> dict:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {w: c - cut for w, c in counts.items() if c > cut}
-
-
 def frequent_items(df: DataFrame, item_col: str, support: float, error: float,
                    out_item: str = "words", out_count: str = "estimated_count") -> DataFrame:
-    """Items whose estimated count is at least ``(support - error) * N``.
+    """Items that make up at least ``support`` of all N non-null items, with estimated counts.
 
-    Every item with a true count of at least ``support * N`` is reported, none
-    below ``(support - error) * N`` is, and each estimate is within
-    ``error * N`` of the true count. Memory per task is O(1/error).
+    Every item with a true count of at least ``support * N`` is reported, none below
+    ``(support - error) * N`` is, and each estimate is within ``error * N`` of the true count.
+    Memory per task is O(1/error).
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    k = math.ceil(1.0 / error)
-
-    def summarise(batches):
-        counts: dict = {}
-        total = 0
-        for batch in batches:
-            col = batch.column(0)
-            total += len(col)
-            vc = pc.value_counts(col)
-            for value, n in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-                counts[value] = counts.get(value, 0) + n
-            counts = _prune(counts, k)
-        items = list(counts.keys()) + [None]
-        freqs = list(counts.values()) + [0]
-        totals = [0] * len(counts) + [total]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(items, pa.string()), pa.array(freqs, pa.int64()), pa.array(totals, pa.int64())],
-            names=["item", "n", "total"])
-
-    summaries = (df.where(F.col(item_col).isNotNull()).select(F.col(item_col).cast("string"))
-                 .mapInArrow(summarise, "item string, n bigint, total bigint"))
-    summaries = summaries.checkpoint(eager=True)
-    n_total = summaries.agg(F.sum("total")).first()[0] or 0
-    merged = (summaries.where(F.col("item").isNotNull())
-              .groupBy("item").agg(F.sum("n").alias("n")))
-    kth = (merged.orderBy(F.desc("n")).limit(k + 1)
-           .agg(F.count(F.lit(1)).alias("m"), F.min("n").alias("cut")).first())
-    cut = kth["cut"] if kth["m"] > k else 0
-    threshold = (support - error) * n_total
-    est = (F.col("n") - F.lit(cut)).cast("bigint")
-    return (merged.select(F.col("item").alias(out_item), est.alias(out_count))
-            .where((F.col(out_count) > 0) & (F.col(out_count) >= F.lit(threshold))))
-
-
-# The task-side functions above run in Python workers; ship them by value so
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # A sketch of m counters overestimates by at most 3.5 * N / m and never underestimates.
+    counters = math.ceil(3.5 / error)
+    most = math.ceil(1 / (support - error))
+    items = df.select(F.col(item_col).cast("string").alias("item")).where("item IS NOT NULL")
+    sketch = items.agg(F.expr(f"approx_top_k(item, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (sketch.select("total", F.explode("top").alias("top")).where(F.col("top.count") >= support * F.col("total"))
+            .select(F.col("top.item").alias(out_item), F.col("top.count").cast("bigint").alias(out_count)))

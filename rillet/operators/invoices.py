@@ -113,6 +113,13 @@ def store_invoice_counts(invoices: DataFrame) -> DataFrame:
     return per_store.where(F.col("_present") > 0).drop("_present")
 
 
+def item_sum(field: str, dtype: str) -> Column:
+    """Sum of a field's non-null values over an invoice's line items; null when there are none."""
+    return F.aggregate("InvoiceLineItems", F.lit(None).cast(dtype),
+                       lambda acc, x: F.when(x[field].isNull(), acc)
+                       .otherwise(F.coalesce(acc, F.lit(0).cast(dtype)) + x[field]))
+
+
 def line_items_per_store(invoices: DataFrame) -> DataFrame:
     """Per StoreID: line items, summed ItemQty and summed TotalValue of its invoices' items.
 
@@ -120,17 +127,10 @@ def line_items_per_store(invoices: DataFrame) -> DataFrame:
     the per-store aggregation is then partial on the map side. Sums of
     non-null values are null when there are none.
     """
-    items = F.col("InvoiceLineItems")
-
-    def array_sum(field: str, dtype: str) -> Column:
-        return F.aggregate(items, F.lit(None).cast(dtype),
-                           lambda acc, x: F.when(x[field].isNull(), acc)
-                           .otherwise(F.coalesce(acc, F.lit(0).cast(dtype)) + x[field]))
-
-    per_invoice = (invoices.where(F.col("StoreID").isNotNull() & (F.size(items) > 0))
-                   .select("StoreID", F.size(items).alias("_n"),
-                           array_sum("ItemQty", "bigint").alias("_qty"),
-                           array_sum("TotalValue", "double").alias("_value")))
+    per_invoice = (invoices.where(F.col("StoreID").isNotNull() & (F.size("InvoiceLineItems") > 0))
+                   .select("StoreID", F.size("InvoiceLineItems").alias("_n"),
+                           item_sum("ItemQty", "bigint").alias("_qty"),
+                           item_sum("TotalValue", "double").alias("_value")))
     return per_invoice.groupBy("StoreID").agg(
         F.sum("_n").cast("bigint").alias("line_items"),
         F.sum("_qty").cast("bigint").alias("quantity"),

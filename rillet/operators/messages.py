@@ -61,11 +61,8 @@ def encode_messages(df: DataFrame, key_col: str) -> DataFrame:
 
 
 def newest_first(messages: DataFrame, out_col: str = "position") -> DataFrame:
-    """Add ``position``: 1 plus the number of rows with a strictly later timestamp.
-
-    Needs a bounded input (it sorts everything).
-    """
-    return global_position(messages, [("timestamp", False)], out_col=out_col, ties_share=True)
+    """Add ``position``: 1 plus the number of rows with a strictly later timestamp."""
+    return global_position(messages, [("timestamp", False)], out_col=out_col)
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:

@@ -1,98 +1,41 @@
 """Global positions over a total or partial order, computed without a single-task window.
 
-A window with an ORDER BY and no PARTITION BY runs in one task. Instead the
-frame is range-sorted (Spark samples the keys and splits them into balanced
-ranges, keeping equal keys in one partition), cut from its lineage with a
-reliable checkpoint, and each partition's row count is taken. Every partition
-then numbers its own rows from its offset, in an Arrow-batched pass that leaves
-the other columns untouched.
+A window with an ORDER BY and no PARTITION BY runs in one task. Here rows are first counted per
+distinct order key. The keys are range-partitioned, so each partition holds a stretch of the order,
+and every key's position is the count of rows in earlier partitions plus those before it in its own.
 """
 
 from __future__ import annotations
 
-import sys
-from itertools import accumulate
+from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _sort_expr(name: str, ascending: bool):
-    c = F.col(name)
-    return c.asc_nulls_first() if ascending else c.desc_nulls_last()
+def global_position(df: DataFrame, order: list[tuple[str, bool]], out_col: str = "position") -> DataFrame:
+    """Append ``out_col`` (bigint): 1 plus the number of rows strictly before a row in ``order``
+    [(column, ascending), ...]. Nulls come first in ascending order and last in descending order.
 
-
-def _changed(batch: pa.RecordBatch, keys: list[str], prev: tuple | None) -> list[bool]:
-    """For each row, True when its key differs from the row before it (nulls equal nulls)."""
-    n = batch.num_rows
-    if n == 0:
-        return []
-    flags = [False] * n
-    for name in keys:
-        col = batch.column(batch.schema.get_field_index(name))
-        prev_val = None if prev is None else prev[keys.index(name)]
-        shifted = pa.concat_arrays([pa.array([prev_val], type=col.type), col.slice(0, n - 1)])
-        ne = pc.not_equal(col, shifted)
-        both_null = pc.and_(pc.is_null(col), pc.is_null(shifted))
-        one_null = pc.xor(pc.is_null(col), pc.is_null(shifted))
-        diff = pc.if_else(both_null, False, pc.if_else(one_null, True, pc.fill_null(ne, True)))
-        for i, d in enumerate(diff.to_pylist()):
-            flags[i] = flags[i] or d
-    if prev is None:
-        flags[0] = True
-    return flags
-
-
-def global_position(df: DataFrame, order: list[tuple[str, bool]], out_col: str = "position",
-                    ties_share: bool = False) -> DataFrame:
-    """Append a 1-based ``out_col`` (bigint) following ``order`` [(column, ascending), ...].
-
-    With ``ties_share`` rows with equal order keys share the position of the
-    first of them (SQL ``rank``); otherwise positions are 1..n without gaps
-    (``row_number``), so ``order`` should then be a total order.
-
-    The checkpoint goes to the session's ``spark.checkpoint.dir``.
+    Rows with equal order keys share a position (SQL ``rank``). Under a total order, positions are 1..n.
+    The counted keys are checkpointed to the session's ``spark.checkpoint.dir``.
     """
     keys = [name for name, _ in order]
-    ranged = df.sort(*[_sort_expr(n, a) for n, a in order]).checkpoint(eager=True)
-    sizes = {r["pid"]: r["n"] for r in ranged.groupBy(F.spark_partition_id().alias("pid"))
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    num_parts = ranged.rdd.getNumPartitions()
-    counts = [sizes.get(p, 0) for p in range(num_parts)]
-    offsets = [0] + list(accumulate(counts))[:-1]
-    out_schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.LongType(), False)])
-
-    def number(batches):
-        base = offsets[TaskContext.get().partitionId()]
-        seen = 0
-        prev_key = None
-        prev_pos = None
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            if ties_share:
-                flags = _changed(batch, keys, prev_key)
-                pos = []
-                for i in range(n):
-                    if flags[i]:
-                        prev_pos = base + seen + i + 1
-                    pos.append(prev_pos)
-                last = batch.slice(n - 1, 1).to_pylist()[0]
-                prev_key = tuple(last[k] for k in keys)
-            else:
-                pos = list(range(base + seen + 1, base + seen + n + 1))
-            seen += n
-            yield batch.append_column(out_col, pa.array(pos, pa.int64()))
-
-    return ranged.mapInArrow(number, out_schema)
-
-
-# The task-side functions above run in Python workers; ship them by value so
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    sort = [F.col(n).asc_nulls_first() if ascending else F.col(n).desc_nulls_last() for n, ascending in order]
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = sizes.repartitionByRange(*sort).withColumn("_part", F.spark_partition_id()).checkpoint()
+    # One row per partition, whatever the size of the data.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ranged.groupBy("_part").agg(F.sum("_rows").alias("_rows"))
+             .select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_earlier")))
+    ahead = Window.partitionBy("_part").orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    position = F.col("_earlier") + F.coalesce(F.col("_ahead"), F.lit(0)) + 1
+    placed = (ranged.withColumn("_ahead", F.sum("_rows").over(ahead)).join(F.broadcast(parts), "_part")
+              .withColumn(out_col, position.cast("bigint")))
+    if set(keys) == set(df.columns):
+        # The keys are the whole rows, so the input need not be read again.
+        copies = F.explode(F.sequence(F.lit(1), F.col("_rows"))).alias("_copy")
+        return placed.select(*df.columns, out_col, copies).drop("_copy")
+    known = placed.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], out_col)
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+    return df.join(known, same).select(*df.columns, out_col)

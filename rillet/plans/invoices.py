@@ -34,43 +34,47 @@ def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Jobs on files and streams ---------------------------------------------------
 
-def flatten_files_job(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+def flatten_files_job(spark: SparkSession, landing: str, table_path: str | None, checkpoint: str,
                       mode: str = "continuous", interval: str = "20 seconds",
                       max_files_per_trigger: int | None = None,
-                      query_name: str | None = "invoice_line_items") -> StreamingQuery:
+                      query_name: str | None = "invoice_line_items", fmt: str = "parquet",
+                      table: str | None = None) -> StreamingQuery:
     """Turn landing invoice files into line items appended to the line-item table.
 
     ``mode`` is 'continuous' (a micro-batch every ``interval``) or 'drain'
     (process what has landed, then stop); both share one checkpoint, so runs
-    in either mode resume where the last one stopped.
+    in either mode resume where the last one stopped. The line-item table is
+    known by its path, by its catalog name ``table``, or by both.
     """
     invoices = stream_json_lines(spark, landing, INVOICE_SCHEMA, max_files_per_trigger)
     return append_stream(I.flatten_invoices(invoices), table_path, checkpoint,
-                         trigger_for(mode, interval), query_name)
+                         trigger_for(mode, interval), query_name, fmt, table)
 
 
-def bronze_job(spark: SparkSession, landing: str, bronze_path: str, checkpoint: str,
+def bronze_job(spark: SparkSession, landing: str, bronze_path: str | None, checkpoint: str,
                retire: str = "off", archive_dir: str | None = None, mode: str = "continuous",
                interval: str = "20 seconds", max_files_per_trigger: int | None = None,
-               query_name: str = "bronze_invoices") -> StreamingQuery:
+               query_name: str = "bronze_invoices", fmt: str = "parquet",
+               table: str | None = None) -> StreamingQuery:
     """Land invoice files unchanged in the bronze table, optionally retiring read files."""
     invoices = stream_json_lines(spark, landing, INVOICE_SCHEMA, max_files_per_trigger,
                                  retire=retire, archive_dir=archive_dir)
-    return append_stream(invoices, bronze_path, checkpoint, trigger_for(mode, interval), query_name)
+    return append_stream(invoices, bronze_path, checkpoint, trigger_for(mode, interval), query_name, fmt, table)
 
 
-def silver_job(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,
+def silver_job(spark: SparkSession, bronze_path: str | None, silver_path: str | None, checkpoint: str,
                mode: str = "continuous", interval: str = "20 seconds",
                max_files_per_trigger: int | None = None,
-               query_name: str = "silver_invoices") -> StreamingQuery:
+               query_name: str = "silver_invoices", fmt: str = "parquet",
+               bronze_table: str | None = None, table: str | None = None) -> StreamingQuery:
     """Follow the bronze table as a stream and append its line items to the silver table.
 
     Runs next to :func:`bronze_job` on its own checkpoint; the bronze table is
     the only link between the two queries.
     """
-    bronze = stream_table(spark, bronze_path, INVOICE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    bronze = stream_table(spark, bronze_path, INVOICE_SCHEMA, fmt, max_files_per_trigger, bronze_table)
     return append_stream(I.flatten_invoices(bronze), silver_path, checkpoint,
-                         trigger_for(mode, interval), query_name)
+                         trigger_for(mode, interval), query_name, fmt, table)
 
 
 def split_lines(lines: DataFrame, bronze_path: str, quarantine_path: str, batch_id: int = 0) -> None:

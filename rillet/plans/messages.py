@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from rillet.operators import invoices as I
 from rillet.operators import messages as M
 from rillet.schemas import INVOICE_SCHEMA
 from rillet.session import ensure_checkpoint_dir
+from rillet.sources import fs
 from rillet.sources.files import stream_json_lines
 from rillet.sources.tables import read_table
 from rillet.streaming.sinks import append_stream, complete_stream, foreach_batch, sql_per_batch
@@ -28,6 +29,7 @@ from rillet.streaming.upsert import MessageTable, batch_key_for
 
 INVOICE_TOPIC = "invoices"
 DEFAULT_STORE = "S00000"
+STARTS = "topic string, partition int, start_offset bigint"
 # Start time of the "start from latest" example: 2026-03-16 00:00:00 UTC.
 LATEST_START_TIME = "2026-03-16 00:00:00+00:00"
 
@@ -47,16 +49,32 @@ def _decoded_invoices(spark: SparkSession, tables_dir: str, keep: list[str] | No
 
 # Streaming jobs --------------------------------------------------------------
 
-def append_job(records: DataFrame, table_path: str, checkpoint: str, topics=(INVOICE_TOPIC,),
+def append_job(records: DataFrame, table_path: str | None, checkpoint: str, topics=(INVOICE_TOPIC,),
                mode: str = "continuous", interval: str = "10 seconds",
-               query_name: str | None = "topic_append") -> StreamingQuery:
+               query_name: str | None = "topic_append", fmt: str = "parquet",
+               table: str | None = None) -> StreamingQuery:
     """Decode the topic stream and append every record once to the landed-message table.
 
     The stream's starting offsets apply only when ``checkpoint`` is new; a
     restart resumes from the saved offsets.
     """
     decoded = M.decode_messages(M.subscribe(records, list(topics)))
-    return append_stream(decoded, table_path, checkpoint, trigger_for(mode, interval), query_name)
+    return append_stream(decoded, table_path, checkpoint, trigger_for(mode, interval), query_name, fmt, table)
+
+
+def append_after_job(records: DataFrame, starts: DataFrame, table_path: str, checkpoint: str,
+                     topics=(INVOICE_TOPIC,), **options) -> StreamingQuery:
+    """Like :func:`append_job`, but skips what was in the topic before each partition's start offset.
+
+    ``starts`` has topic, partition and start_offset, such as ``start_offsets_at`` finds. It applies only
+    when ``checkpoint`` is new: the offsets are kept beside it, and a restart uses those.
+    """
+    spark = records.sparkSession
+    held = f"{checkpoint.rstrip('/')}-start-offsets"
+    if not fs.exists(spark, f"{held}/_SUCCESS"):
+        starts.write.mode("append").parquet(held)
+    after = M.records_after(M.subscribe(records, list(topics)), spark.read.schema(STARTS).parquet(held))
+    return append_job(after, table_path, checkpoint, topics, **options)
 
 
 def upsert_job(records: DataFrame, table: MessageTable, checkpoint: str, topics=(INVOICE_TOPIC,),
@@ -111,11 +129,11 @@ def running_key_count_job(records: DataFrame, table_path: str, checkpoint: str,
                            query_name="key_counts")
 
 
-def store_messages_stream(spark: SparkSession, landing: str, store: str = DEFAULT_STORE,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Invoices of one store from landing files, encoded as key/value messages keyed by store."""
+def invoice_messages_stream(spark: SparkSession, landing: str, condition: Column | str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Invoices from landing files that meet ``condition``, encoded as key/value messages keyed by store."""
     invoices = stream_json_lines(spark, landing, INVOICE_SCHEMA, max_files_per_trigger)
-    return M.encode_messages(I.invoices_where(invoices, I.store_condition(store)), "StoreID")
+    return M.encode_messages(I.invoices_where(invoices, condition), "StoreID")
 
 
 # Jobs over the topic and landed tables ---------------------------------------

@@ -117,7 +117,6 @@ def word_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_top_k_approx(spark: SparkSession, tables_dir: str, support: float = 0.001,
                       error: float = 0.0001) -> DataFrame:
     """Frequent words (count at least support*N) with estimates within error*N."""
-    ensure_checkpoint_dir(spark)
     return frequent_items(_kept(spark, tables_dir), "words", support, error)
 
 

@@ -31,8 +31,7 @@ class SaslCredentials:
 
     def options(self) -> dict[str, str]:
         module = "org.apache.kafka.common.security.plain.PlainLoginModule"
-        user = self.username.replace("'", "\\'")
-        secret = self.password.replace("'", "\\'")
+        user, secret = (x.replace("\\", "\\\\").replace("'", "\\'") for x in (self.username, self.password))
         return {
             "kafka.security.protocol": self.protocol,
             "kafka.sasl.mechanism": self.mechanism,

@@ -16,17 +16,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     return spark.read.format(fmt).load(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows appended to a table directory, as a stream.
+def stream_table(spark: SparkSession, path: str | None, schema: T.StructType, fmt: str = "parquet",
+                 max_files_per_trigger: int | None = None, table: str | None = None) -> DataFrame:
+    """Rows appended to a table directory, or to the catalog table ``table``, as a stream.
 
     When the directory is the output of a streaming file sink, only files
     that sink committed are read.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    if table:  # the catalog knows its format and schema
+        return reader.table(table)
+    return reader.format(fmt).schema(schema).load(path)
 
 
 def has_format(spark: SparkSession, fmt: str) -> bool:
