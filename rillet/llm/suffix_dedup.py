@@ -10,6 +10,10 @@ run-length index: the Burrows-Wheeler transform, kept as runs of equal letters,
 longest match sampled at both ends of every run. Between samples the match shrinks by one
 letter at a time, so one pass over the text streams the longest match elsewhere at every
 position. In repetitive text the runs, and with them the samples, are few.
+
+An anchor in very many different stretches, such as one at the edge of a passage that half the
+corpus quotes, would make an index too large for a task. The windows of such stretches are
+counted one by one instead, which Spark spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ SEPARATOR = 0xFF  # never part of UTF-8
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 INDEX_BYTES = 3_000_000
+CROWDED = 10_000
 STRETCHES = "t1 bigint, t2 bigint, anchor bigint, content bigint, start int, windows int"
 
 
@@ -46,6 +51,20 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ h >> np.uint64(29)
 
 
+def _prefix_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running hash up to each byte, and the factors that free a difference of two from its place."""
+    n = len(text)
+    up, down = _powers(BASE, n), _powers(pow(BASE, -1, 1 << 64), n)
+    prefix = np.zeros(n + 1, np.uint64)
+    np.cumsum((text + np.uint64(1)) * down[:n], dtype=np.uint64, out=prefix[1:])
+    return prefix, up
+
+
+def _gram_hashes(prefix: np.ndarray, up: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each position on."""
+    return _mixed((prefix[size:] - prefix[:-size]) * up[:len(prefix) - size])
+
+
 def stretches(text: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
     """Cut the windows of ``length`` bytes of each text into runs with the same anchor.
 
@@ -55,10 +74,8 @@ def stretches(text: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -
     n = len(text)
     if n < length:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    up, down = _powers(BASE, n), _powers(pow(BASE, -1, 1 << 64), n)
-    prefix = np.zeros(n + 1, np.uint64)
-    np.cumsum((text + np.uint64(1)) * down[:n], dtype=np.uint64, out=prefix[1:])
-    grams = _mixed((prefix[anchor:] - prefix[:-anchor]) * up[:n + 1 - anchor])
+    prefix, up = _prefix_hashes(text)
+    grams = _gram_hashes(prefix, up, anchor)
     # Sliding minimum: the running minima of fixed blocks, from the left and from the right.
     # Low bits hold the place, which tells apart repeats of an anchor and prefers the leftmost.
     span = length - anchor + 1
@@ -203,10 +220,33 @@ def _index_groups(parts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "t1 bigint, t2 bigint, begin int, end int"))
 
 
-def repeated_spans(texts: DataFrame, length: int = 400, anchor: int = 200) -> DataFrame:
+def _count_windows(parts: DataFrame, length: int) -> DataFrame:
+    """What ``_index_groups`` finds, by counting each window's hash."""
+
+    def run(batches):
+        for batch in words.slices(batches, "piece", INDEX_BYTES // 10):
+            pieces = batch.column("piece").to_pylist()
+            ends = np.cumsum([len(p) for p in pieces])
+            hashes = _gram_hashes(*_prefix_hashes(np.frombuffer(b"".join(pieces), np.uint8)), length)
+            owner = np.searchsorted(ends, np.arange(len(hashes)), "right")
+            inside = np.flatnonzero(np.arange(len(hashes)) + length <= ends[owner])
+            owner = owner[inside]
+            start = batch.column("start").to_numpy()[owner] + inside - (ends - [len(p) for p in pieces])[owner]
+            rows = pa.array(owner)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(rows) for c in ("t1", "t2", "anchor")), pa.array(hashes[inside].view(np.int64)),
+                 pa.array(start.astype(np.int32))], names=["t1", "t2", "anchor", "window", "begin"])
+
+    each = parts.mapInArrow(run, "t1 bigint, t2 bigint, anchor bigint, window bigint, begin int")
+    repeated = each.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return each.join(repeated, ["anchor", "window"]).select("t1", "t2", "begin", (F.col("begin") + length).alias("end"))
+
+
+def repeated_spans(texts: DataFrame, length: int = 400, anchor: int = 200, crowded: int = CROWDED) -> DataFrame:
     """Per distinct text with repeats: t1, t2 (its key, see ``text_key``) and spans, byte ranges that may overlap.
 
-    ``texts`` has t1, t2 and text, a row for every occurrence of a text.
+    ``texts`` has t1, t2 and text, a row for every occurrence of a text. Anchors of more than ``crowded``
+    different stretches are not indexed; their windows are counted, with the same result.
     """
     spark = texts.sparkSession
     every = spark.read.parquet(words.kept(_find_stretches(texts, length, anchor), "stretches"))
@@ -218,13 +258,20 @@ def repeated_spans(texts: DataFrame, length: int = 400, anchor: int = 200) -> Da
     whole = (every.join(known.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
              .select("t1", "t2", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + (length - 1)).alias("end")).distinct())
     wanted = known.where("kinds > 1").groupBy(F.col("one.t1").alias("a1"), F.col("one.t2").alias("a2")).agg(
-        F.collect_list(F.struct("anchor", "content", "one.start", "one.windows")).alias("parts"))
+        F.collect_list(F.struct("anchor", "content", "one.start", "one.windows", "kinds")).alias("parts"))
     bytes_ = F.col("text").cast("binary")
     piece = lambda p: F.struct(p["anchor"].alias("anchor"), p["content"].alias("content"), p["start"].alias("start"),
-                               F.substring(bytes_, p["start"] + 1, p["windows"] + (length - 1)).alias("piece"))
+                               p["kinds"].alias("kinds"), F.substring(bytes_, p["start"] + 1, p["windows"] + (length - 1)).alias("piece"))
     parts = (texts.join(wanted, (F.col("t1") == F.col("a1")) & (F.col("t2") == F.col("a2")))
              .select("t1", "t2", F.explode(F.transform("parts", piece)).alias("p")).select("t1", "t2", "p.*"))
-    return (whole.union(_index_groups(parts, length)).groupBy("t1", "t2")
+    if known.where(F.col("kinds") > crowded).isEmpty():
+        partly = _index_groups(parts, length)
+    else:
+        parts = spark.read.parquet(words.kept(parts, "parts"))
+        many = parts.where(F.col("kinds") > crowded).dropDuplicates(["anchor", "content"])
+        many = spark.read.parquet(words.kept(many, "crowded-parts"))
+        partly = _index_groups(parts.where(F.col("kinds") <= crowded), length).union(_count_windows(many, length))
+    return (whole.union(partly).groupBy("t1", "t2")
             .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
 
 
@@ -234,7 +281,7 @@ def text_key(text: str = "text") -> list:
 
 
 def cut_repeats(docs: DataFrame, length: int = 400, anchor: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                extra: tuple[str, ...] = ()) -> DataFrame:
+                extra: tuple[str, ...] = (), crowded: int = CROWDED) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Returns per document doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept (the bytes left,
@@ -244,7 +291,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, anchor: int = 200, id_col: s
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).select(*text_key(), "text")
-    found = repeated_spans(texts.where(F.octet_length("text") >= length), length, anchor)
+    found = repeated_spans(texts.where(F.octet_length("text") >= length), length, anchor, crowded)
     found = spark.read.parquet(words.kept(found, "repeats")).withColumnsRenamed({"t1": "r1", "t2": "r2"})
     rows = docs.select(F.struct(F.col(id_col).cast("bigint").alias("doc_id"), *extra).alias("row"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).select("row", *text_key(), "text")

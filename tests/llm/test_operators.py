@@ -37,7 +37,8 @@ def corpus():
     return [a, a, b, b[:90] + "zz" + b[92:], "x" * 70 + "yé", None, "", "short", b[30:] + a[:60], "ab" * 40, b]
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("crowded", [10_000, 2, 1])
+def test_repeats_match_brute_force(spark, crowded):
     texts, size = corpus(), 24
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[i:i + size] for t in data for i in range(len(t) - size + 1))
@@ -46,7 +47,7 @@ def test_repeats_match_brute_force(spark):
         gone = {p for s in range(len(t) - size + 1) if seen[t[s:s + size]] > 1 for p in range(s, s + size)}
         mask = "".join("x" if p in gone else " " for p in range(len(t)))
         expected[i] = (len(t), len(gone), len(mask.split()), bytes(c for p, c in enumerate(t) if p not in gone))
-    got = suffix_dedup.cut_repeats(frame(spark, texts), length=size, anchor=12).collect()
+    got = suffix_dedup.cut_repeats(frame(spark, texts), length=size, anchor=12, crowded=crowded).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
 
 
