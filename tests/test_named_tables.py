@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from rillet.plans import invoices, messages
+from rillet.plans import invoices, layers, messages
 from rillet.schemas import TOPIC_RECORD_SCHEMA
 from rillet.sources.tables import stream_table
 
@@ -31,6 +31,25 @@ def test_silver_follows_bronze_by_name(spark, workdir):
     assert sorted(map(tuple, got)) == [("0", "a"), ("0", "b"), ("1", "a"), ("1", "b")]
 
 
+def test_layers_count_the_last_landed_version(spark, workdir):
+    schema = "feed_id bigint, landed_at timestamp, line string"
+    # Made-up lines: invoice 1 is reissued without item b, invoice 2 without any item.
+    waves = [[(1, 0, '{"InvoiceNumber":"1","InvoiceLineItems":[{"ItemCode":"a","ItemQty":2},{"ItemCode":"b"}]}'),
+              (2, 0, '{"InvoiceNumber":"2","InvoiceLineItems":[{"ItemCode":"b"}]}'), (3, 0, "{broken"), (4, 0, " ")],
+             [(5, 1, '{"InvoiceNumber":"1","InvoiceLineItems":[{"ItemCode":"a","ItemQty":3},{"ItemCode":"a"}, null]}'),
+              (6, 1, '{"InvoiceNumber":"2"}')], []]
+    seen = []
+    for wave in waves:
+        rows = [(i, T0 + dt.timedelta(days=day), line) for i, day, line in wave]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{workdir}/landing")
+        lines = stream_table(spark, f"{workdir}/landing", spark.createDataFrame([], schema).schema)
+        gold = layers.run_layers(lines, "layered", workdir)
+        seen.append(sorted(map(tuple, spark.table(gold).collect())))
+    assert seen[0] == [("a", 1, 1, 2, None), ("b", 2, 2, None, None)]
+    assert seen[1] == seen[2] == [("a", 1, 2, 3, None)]
+    assert spark.table("layered_bronze").count() == 5
+
+
 def test_start_offsets_hold_for_a_new_checkpoint_only(spark, workdir):
     def publish(offsets):
         rows = [(b"k", b"{}", "invoices", p, o, T0 + dt.timedelta(seconds=o), 0) for p in (0, 1) for o in offsets]
