@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps. ``run`` writes
 every stage's result and reads it back for the next one, so a failure repeats one stage.
+
+Ids may be missing or repeated. Stages that leave out documents therefore give each row a key of
+its own, find the rows to keep by it, and drop it again.
 """
 
 from __future__ import annotations
@@ -13,6 +16,13 @@ from rillet.llm import decontamination, packing, queries, simhash, suffix_dedup,
 from rillet.llm.words import kept
 from rillet.sources.tables import read_table
 
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a distinct number in each row. They are written once, so that every read sees the same numbers."""
+    return docs.sparkSession.read.parquet(kept(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-documents"))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents with a toxicity score of 0.7 or more."""
@@ -22,10 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each near-duplicate group: of the smallest id, or any where none has an id."""
+    rows = with_row_keys(docs)
+    groups = simhash.near_duplicates(rows, shingle_words=4, radius=4, id_col=ROW_KEY).select(
+        F.col("doc_id").alias(ROW_KEY), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)).alias("first")
+    first = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(smallest)
+    return rows.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
