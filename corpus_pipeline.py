@@ -27,8 +27,9 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents with a toxicity score of 0.7 or more."""
     model = queries.toxicity_model(spark, tables_dir)
-    toxic = toxicity.toxicity(docs, model).where(F.col("score") >= queries.TOXIC_SCORE).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_keys(docs)
+    toxic = toxicity.toxicity(rows, model, id_col=ROW_KEY).where(F.col("score") >= queries.TOXIC_SCORE)
+    return rows.join(toxic.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,8 +55,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
-    leaks = decontamination.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_keys(docs)
+    leaks = decontamination.benchmark_matches(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"),
+                                              read_table(spark, tables_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW_KEY)).distinct(), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline as pipeline
+from rillet.llm import queries, toxicity
 
 
 def text(seed, words=120):
@@ -28,3 +29,17 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     once = pipeline.drop_near_copies(spark, docs, "")
     assert once.columns == docs.columns and bag(once) == expected
     assert bag(pipeline.cut_repeated_passages(spark, once, "")) == expected
+
+
+def test_leaks_without_an_id_are_left_out(spark, workdir):
+    spark.createDataFrame([(1, text(7, 40))], "item_id bigint, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    docs = frame(spark, [(None, text(8) + " " + text(7, 40)), (None, text(9)), (2, text(7, 40)), (2, text(10))])
+    assert bag(pipeline.drop_benchmark_leaks(spark, docs, workdir)) == Counter([(None, text(9)), (2, text(10))])
+
+
+def test_toxic_documents_without_an_id_are_left_out(spark, monkeypatch):
+    labelled = [(i, text(i, 30) + (" you grobble ." if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(160)]
+    model = toxicity.train(spark.createDataFrame(labelled, "doc_id int, text string, toxic int"))
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: model)
+    docs = frame(spark, [(None, "what a grobble!"), (None, text(300)), (2, "what a grobble!"), (2, text(301))])
+    assert bag(pipeline.drop_toxic(spark, docs, "")) == Counter([(None, text(300)), (2, text(301))])
