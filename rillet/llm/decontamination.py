@@ -7,6 +7,10 @@ exact weighted similarity of the shingles then decides.
 
 A window can only be similar to an item if they share a shingle. So windows are laid where a
 shared shingle puts them, and text without any is passed over after one lookup per word.
+
+A text shorter than an item is one window as a whole. It has other shingles than the item by its
+length alone, so its fingerprint says less. It is compared with each item that shares one of its
+first shingles in hash order: as many as two similar texts cannot all differ in.
 """
 
 from __future__ import annotations
@@ -62,8 +66,14 @@ def blocks(simhash: Column, radius: int) -> Column:
                      for i, (a, b) in enumerate(zip(edges, edges[1:]))])
 
 
+def leading(values: Column, min_similarity: float) -> Column:
+    """The least hashes of an array, so many that any array at least so similar has one of them among its own."""
+    most = F.size(values) - F.floor(F.size(values) * F.lit(min_similarity)).cast("int") + 1
+    return F.array_distinct(F.slice(F.array_sort(values), F.lit(1), most))
+
+
 def weighted_similarity(a: Column, b: Column) -> Column:
-    """Shared shingles over all, each as often as it occurs, for arrays of equal length."""
+    """Shared shingles over all, each as often as it occurs."""
     count = lambda values, v: F.size(F.filter(values, lambda x: x == v))
     shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, v: n + F.least(count(a, v), count(b, v)))
     return shared / (F.size(a) + F.size(b) - shared)
@@ -75,8 +85,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int
     first_word (where that window starts) and windows (how many match).
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Items of fewer than ``shingle_words`` words
-    are found as a whole. Null and empty texts match nothing. Documents with the same id and text count
-    once; an item listed twice is found as both. Windows at SimHash distance over ``radius`` are not
+    are found as a whole. A text shorter than an item is compared with it as a whole. Null and empty texts match nothing. Documents with the same id and text count
+    once; an item listed twice is found as both. Windows of an item's length at SimHash distance over ``radius`` are not
     compared: at similarity 0.8 that is one pair in thousands, and no exact copy.
     """
     spark = docs.sparkSession
@@ -104,7 +114,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int
             "doc_id", "text_key", "k", "n_words",
             # A window that would leave the text is moved inside it.
             F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("words") - F.col("n_words"))).alias("first_word"), "words")
-        hits = hits.where("n_words <= words").drop("words").distinct()
+        # A shorter text has too few shingles for some items, even if the item has them all.
+        enough = (F.col("words") - (k - 1)) / (F.col("n_words") - (k - 1)) >= min_similarity
+        hits = hits.where(enough).drop("words").distinct()
         found = hits if found is None else found.union(hits)
     places = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("k", "n_words", "first_word")).alias("places"))
     places = spark.read.parquet(kept(places, "windows"))
@@ -120,14 +132,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int
             F.slice(F.col("all"), p["first_word"] + 1, p["n_words"] - k + 1).alias("shingles")))
         own = own.select("doc_id", "text_key", F.explode(cut).alias("w")).select("doc_id", "text_key", F.lit(k).alias("k"), "w.*")
         windows = own if windows is None else windows.union(own)
-    windows = with_simhash(windows, "shingles").withColumn("b", F.explode(blocks(F.col("simhash"), radius)))
+    # Block -1 stands for a leading shingle.
+    first = F.transform(leading(F.col("shingles"), min_similarity), lambda v: F.struct(F.lit(-1).alias("block"), v.alias("bits")))
+    short = F.size("shingles") < F.col("n_words") - F.col("k") + 1
+    windows = with_simhash(windows, "shingles").withColumn(
+        "b", F.explode(F.when(short, first).otherwise(blocks(F.col("simhash"), radius))))
     known = items.select("item_id", F.col("n_words").alias("item_words"), F.col("shingles").alias("item_shingles"),
-                         F.col("simhash").alias("item_simhash"), F.explode(blocks(F.col("simhash"), radius)).alias("ib"))
+                         F.col("simhash").alias("item_simhash"),
+                         F.explode(F.concat(blocks(F.col("simhash"), radius), first)).alias("ib"))
     apart = F.col("simhash").bitwiseXOR(F.col("item_simhash"))
     agree = F.transform(F.arrays_zip(blocks(F.col("simhash"), radius).alias("a"), blocks(F.col("item_simhash"), radius).alias("c")),
                         lambda z: z["a"]["bits"] == z["c"]["bits"])
     pairs = windows.join(known, (F.col("n_words") == F.col("item_words")) & (F.col("b") == F.col("ib"))).where(
-        (F.bit_count(apart) <= radius) & (F.array_position(agree, True) == F.col("b.block") + 1))
+        (F.col("b.block") == -1) | (F.bit_count(apart) <= radius) & (F.array_position(agree, True) == F.col("b.block") + 1))
     return (pairs.withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles")))
             .where(F.col("similarity") >= min_similarity)
             .groupBy("doc_id", "item_id")

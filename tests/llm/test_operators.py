@@ -180,6 +180,15 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.benchmark_matches(docs, bench.where("item_id > 2")).count() == 0
 
 
+def test_texts_shorter_than_a_benchmark_item_are_compared(spark):
+    words = [f"w{i}" for i in range(60)]
+    short = [list("abcdefgh"), words[:59], words[6:], words[:52], words[:51], words[:40]]
+    docs = frame(spark, [" ".join(w) for w in short])
+    bench = spark.createDataFrame([(1, " ".join(words)), (2, "a b c d e f g h i")], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in decontamination.benchmark_matches(docs, bench).collect()}
+    assert got == pytest.approx({(0, 2): 4 / 5, (1, 1): 55 / 56, (2, 1): 50 / 56, (3, 1): 48 / 56, (4, 1): 47 / 56})
+
+
 def test_archives_read_back(spark, workdir):
     big = "é" * 800
     pages = [(1, "http://a", big), (2, None, big), (3, "http://c", ""), (4, "http://d", ""), (5, "http://e", prose(400, 4))]
