@@ -111,16 +111,16 @@ def fit(excerpts: list[str], languages: list[str], rounds: int = 40, seed: int =
     label = np.array([names.index(x) for x in languages])
     offsets, codes, distinct = words.word_codes(pa.array(excerpts, pa.string()))
     first, lengths = chains(np.diff(offsets))
-    full = np.flatnonzero(lengths == CHAIN) if (lengths == CHAIN).sum() >= 50 else np.arange(len(lengths))
-    first, lengths = first[full], lengths[full]
     of = np.repeat(np.arange(len(excerpts)), np.diff(offsets))
     step = np.arange(CHAIN)[:, None]
     place = first + np.minimum(step, lengths - 1)
     rng = np.random.default_rng(seed)
     other = rng.permutation(len(first))
-    cut = np.where(rng.random(len(first)) < 1 / 3, rng.integers(1, CHAIN, len(first)), CHAIN)
-    cut = np.where((lengths == CHAIN) & (lengths[other] == CHAIN), cut, CHAIN)
+    shorter = np.minimum(lengths, lengths[other])
+    spliced = (rng.random(len(first)) < 1 / 3) & (shorter > 1)
+    cut = np.where(spliced, rng.integers(1, np.maximum(shorter, 2)), CHAIN)
     place = np.where(step < cut, place, place[:, other])
+    lengths = np.where(spliced, lengths[other], lengths)
     code, truth = codes[place], label[of[place]]
     inside = step < lengths
     features, starts = word_features(distinct)

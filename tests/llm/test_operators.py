@@ -132,6 +132,16 @@ def test_language_of_mixed_texts(spark):
     assert 0.6 < got[2].score < 0.9 < got[0].score <= 1
 
 
+def test_language_of_short_texts_is_learned_beside_long_ones(spark):
+    make = lambda letters, seed, n: " ".join("".join(random.Random(f"{seed}{i}").choice(letters) for _ in range(5)) for i in range(n))
+    rows = [(i, make("abcde", i, 200), "aa") for i in range(40)]
+    rows += [(100 + i, make("vwxyz", i, 12), "zz") for i in range(40)] + [(200 + i, make("你好世界和平", i, 1), "zh") for i in range(40)]
+    model = language.train(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    texts = [make("abcde", 71, 100), make("vwxyz", 72, 9), make("你好世界和平", 73, 1), make("vwxyz", 74, 100)]
+    got = {r.doc_id: r.lang_pred for r in language.detect_language(frame(spark, texts), model).collect()}
+    assert [got[i] for i in range(4)] == ["aa", "zz", "zh", "zz"]
+
+
 def test_clauses_are_weighed_by_their_kind():
     kinds = lambda *symbols: [toxicity.KINDS[k] for k in np.flatnonzero(toxicity.clause_weights(list(symbols)))]
     insult = (3, "insult", 1.0, False)
