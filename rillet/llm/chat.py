@@ -64,17 +64,17 @@ def locate_turn(render: Callable[[Turns], str], before: Turns, turn: tuple[str,
     return piece, len(head), len(piece) - len(tail)
 
 
-def format_conversations(turns: DataFrame, render: Callable[[Turns], str] = marked_turns, context: int | None = 1,
+def format_conversations(turns: DataFrame, render: Callable[[Turns], str] = marked_turns, context: int | None = None,
                          loss_role: str = "assistant") -> DataFrame:
     """One row per turn: its formatted piece, its start in the conversation's formatted text, the
     text's place inside the piece, and whether that text counts towards the loss.
 
     ``turns`` has conv_id, turn, role and text. ``context`` is how many earlier turns can influence
-    how a turn is rendered; None renders whole prefixes, at a cost that grows with the square of a
-    conversation's length. Joining a conversation's pieces gives its formatted text.
+    how a turn is rendered. None, which suits any template, renders whole prefixes, at a cost that grows with
+    the square of a conversation's length; for ``marked_turns``, 0 or more will do. Joining a conversation's pieces gives its formatted text.
 
     Rows of one conversation come in order within one partition, and a task holds only ``context``
-    turns of it at a time. Turns with the same number are ordered by role and text, and repeated rows
+    turns of it at a time (all with None). Turns with the same number are ordered by role and text, and repeated rows
     are repeated turns. Null roles and texts are empty. Rows without a conv_id form one conversation.
     Where the template rewrites history, the turn has ``rewrites_history`` and no piece.
     """

@@ -100,6 +100,14 @@ def test_chat_round_trip_and_history(spark):
     assert chat.conversation_digests(chat.format_conversations(turns)).count() == 3
 
 
+def test_templates_may_look_at_all_earlier_turns(spark):
+    # Made-up turns; the template numbers them.
+    turns = spark.createDataFrame([(1, i, "user", f"t{i}") for i in range(4)], "conv_id bigint, turn int, role string, text string")
+    numbered = lambda turns: "".join(f"{i}. {text}\n" for i, (_, text) in enumerate(turns, 1))
+    done = chat.format_conversations(turns, numbered).orderBy("position").collect()
+    assert [r.piece for r in done] == ["1. t0\n", "2. t1\n", "3. t2\n", "4. t3\n"]
+
+
 def test_hilbert_curve_moves_one_step_at_a_time():
     cells = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     keys = packing.hilbert_key(cells, bits=3)
