@@ -6,6 +6,9 @@ check sums. Subtracting two documents' sketches cancels what they share. A cell
 single digest gives that digest away; taking it out of its other cells uncovers more, until
 all differing digests are recovered. Where that gets stuck, a larger table is tried.
 
+A document's fingerprint grows with it: one sketch for every few digests, each large enough to give
+all of its digests back. So two fingerprints tell all that differs, whatever the documents' lengths.
+
 Everything here is a column expression, so Spark runs it next to the scan without a shuffle.
 """
 
@@ -16,8 +19,10 @@ from pyspark.sql import functions as F
 
 PIECES = r"(?<=[.!?|\n])\s*"
 ROWS = 3
-FINGERPRINT_WIDTH = 4
 WIDTHS = (8, 32, 256)
+FINGERPRINT_WIDTHS = (4, 8, 16, 64, 4096)
+CELL_CHARS = 36
+EMPTY_CELL = "0" * CELL_CHARS
 PER_GROUP = 8
 PEELINGS = 12
 
@@ -60,16 +65,17 @@ def sketch(entries: Column, width: int) -> Column:
     return F.struct(*[row(r).alias(f"cells{r}") for r in range(ROWS)])
 
 
-def peel(cells: Column, width: int) -> Column:
-    """Recover the digests of a subtracted sketch: found (their number) and stuck (those left in it)."""
-    start = F.struct(*[cells[f"cells{r}"].alias(c) for r, c in enumerate("abc")], F.lit(0).alias("turn"), F.lit(0).alias("found"))
+def peel(cells: Column, width: int | Column) -> Column:
+    """Recover the digests of a sketch, subtracted or not: found (the digests) and stuck (the number left in it)."""
+    start = F.struct(*[cells[f"cells{r}"].alias(c) for r, c in enumerate("abc")], F.lit(0).alias("turn"),
+                     F.array().cast("array<bigint>").alias("found"))
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("digest"), F.lit(0).cast("bigint").alias("check"))
     pure = lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["digest"], F.lit(1)))
 
     def take(state: Column, _: Column) -> Column:
         """Take the digests that are alone in a cell of row a out of all rows; row b is next."""
         place = lambda digest, ahead: F.call_function(
-            "shiftrightunsigned", digest, (state["turn"] + ahead) % ROWS * 12).bitwiseAND(F.lit(width - 1)).cast("int")
+            "shiftrightunsigned", digest, (state["turn"] + ahead) % ROWS * 12).bitwiseAND(F.lit(width) - 1).cast("int")
         alone = F.transform(F.filter(state["a"], lambda c: (c["digest"] != 0) & pure(c)), lambda c: F.struct(
             (-c["n"]).alias("n"), c["digest"].alias("digest"), c["check"].alias("check"),
             place(c["digest"], 1).alias("b"), place(c["digest"], 2).alias("c")))
@@ -78,7 +84,7 @@ def peel(cells: Column, width: int) -> Column:
             clear = lambda row: F.transform(state[row], lambda c, i: F.aggregate(F.filter(known, lambda e: e[row] == i), c, _add))
             rest = F.transform(state["a"], lambda c: F.when((c["digest"] != 0) & pure(c), empty).otherwise(c))
             return F.struct(clear("b").alias("a"), clear("c").alias("b"), rest.alias("c"),
-                            (state["turn"] + 1).alias("turn"), (state["found"] + F.size(known)).alias("found"))
+                            (state["turn"] + 1).alias("turn"), F.concat(state["found"], F.transform(known, lambda e: e["digest"])).alias("found"))
 
         return F.when(F.exists(state["a"], lambda c: c["digest"] != 0), let(alone, without)).otherwise(state)
 
@@ -104,8 +110,8 @@ def differing(a: Column, b: Column) -> Column:
     def attempt(group: Column, widths: tuple[int, ...]) -> Column:
         tried = peel(sketch(group, widths[0]), widths[0])
         if len(widths) == 1:
-            return let(tried, lambda r: r["found"] + r["stuck"])
-        return let(tried, lambda r: F.when(r["stuck"] == 0, r["found"]).otherwise(attempt(group, widths[1:])))
+            return let(tried, lambda r: F.size(r["found"]) + r["stuck"])
+        return let(tried, lambda r: F.when(r["stuck"] == 0, F.size(r["found"])).otherwise(attempt(group, widths[1:])))
 
     return let(F.concat(_entries(a, 1), _entries(b, -1)), lambda entries: F.aggregate(
         _groups(entries), F.lit(0), lambda n, group: n + F.when(F.size(group) == 0, 0).otherwise(attempt(group, WIDTHS))))
@@ -118,9 +124,43 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprint(digests: Column) -> Column:
-    """The smallest sketch of a digest array as text: count, digests and check sums of each cell in hex."""
-    cell = lambda c: F.concat(F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["digest"]), 16, "0"),
-                              F.lpad(F.hex(c["check"].bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
-    table = sketch(_entries(digests, 1), FINGERPRINT_WIDTH)
-    rows = let(table, lambda t: F.concat(*[t[f"cells{r}"] for r in range(ROWS)]))
-    return F.lower(F.array_join(F.transform(rows, cell), ""))
+    """Sketches of a digest array as text, joined by dots: count, digest and check sum of each cell in hex.
+
+    Each sketch has the smallest width at which it gives all of its digests back.
+    """
+    cell = lambda c: F.when(c["n"] == 0, EMPTY_CELL).otherwise(F.concat(
+        F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["digest"]), 16, "0"), F.lpad(F.hex(c["check"]), 16, "0")))
+    written = lambda t: F.array_join(F.transform(F.concat(*[t[f"cells{r}"] for r in range(ROWS)]), cell), "")
+
+    def smallest(group: Column, widths: tuple[int, ...]) -> Column:
+        if len(widths) == 1:
+            return written(sketch(group, widths[0]))
+        return let(sketch(group, widths[0]), lambda t: F.when(
+            peel(t, widths[0])["stuck"] == 0, written(t)).otherwise(smallest(group, widths[1:])))
+
+    return let(_entries(digests, 1), lambda entries: F.lower(F.array_join(
+        F.transform(_groups(entries), lambda group: smallest(group, FINGERPRINT_WIDTHS)), ".")))
+
+
+def fingerprint_digests(text: Column) -> Column:
+    """All digests that a fingerprint was made of, in any order."""
+    number = lambda cell, at, size: F.when(cell == EMPTY_CELL, F.lit(0).cast("bigint")).otherwise(
+        F.conv(F.substring(cell, at, size), 16, -10).cast("bigint"))
+
+    def cells(part: Column) -> Column:
+        places = F.sequence(F.lit(0), (F.length(part) / CELL_CHARS).cast("int") - 1)
+        return F.transform(places, lambda i: let(F.substring(part, i * CELL_CHARS + 1, F.lit(CELL_CHARS)), lambda c: F.struct(
+            number(c, 1, 4).cast("int").alias("n"), number(c, 5, 16).alias("digest"), number(c, 21, 16).alias("check"))))
+
+    def peeled(every: Column) -> Column:
+        width = (F.size(every) / ROWS).cast("int")
+        rows = F.struct(*[F.slice(every, width * r + 1, width).alias(f"cells{r}") for r in range(ROWS)])
+        return peel(rows, width)["found"]
+
+    return F.flatten(F.transform(F.split(text, r"\."), lambda part: let(cells(part), peeled)))
+
+
+def shared_part(a: Column, b: Column) -> Column:
+    """Share of paragraphs in common (0 to 1) of two arrays that ``fingerprint_digests`` gave; 1 if both are empty."""
+    return let(F.size(F.array_intersect(a, b)), lambda n: F.when(
+        F.size(a) + F.size(b) == 0, 1.0).otherwise(n / (F.size(a) + F.size(b) - n)))

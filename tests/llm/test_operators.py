@@ -188,6 +188,14 @@ def test_sketches_recover_differences(spark):
     assert [r[0] for r in got] == pytest.approx(expected)
 
 
+def test_fingerprints_give_all_digests_back(spark):
+    texts = ["", "a.", *(" ".join(f"{n}-{i}." for i in range(n)) for n in (7, 40, 300, 900))]
+    digests = frame(spark, texts).select(sketches.paragraph_digests(F.col("text")).alias("digests"))
+    got = digests.select("digests", sketches.fingerprint(F.col("digests")).alias("f")).select(
+        "digests", sketches.fingerprint_digests(F.col("f")).alias("back")).collect()
+    assert len(got) == len(texts) and all(sorted(r.back) == sorted(r.digests) for r in got)
+
+
 def test_benchmark_items_are_found(spark):
     item = " ".join(f"w{i}" for i in range(60))
     edited = item.replace("w0 ", "new ").replace("w59", "other")
