@@ -12,11 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-import sys
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,6 +139,3 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     return formatted.mapInArrow(run, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
                                      "loss_sha256 string, formatted_chars bigint")
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

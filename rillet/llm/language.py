@@ -9,13 +9,11 @@ largest share of it.
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -206,6 +204,3 @@ def detect_language(docs: DataFrame, model: Model | None, id_col: str = "doc_id"
 
     return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
             .mapInArrow(run, "doc_id bigint, lang_pred string, score double"))
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

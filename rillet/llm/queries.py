@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import decontamination, language, packing, simhash, suffix_dedup, toxicity, warc
+from rillet.llm import (bit_planes, decontamination, interpolation, language, packing, simhash, suffix_dedup, toxicity,
+                        warc)
 from rillet.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
@@ -82,3 +83,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     read = warc.read_records(warc.write_archives(warc.record_types(pages)), with_payload=False)
     return read.select(F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest",
                        "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster and squared distance of each usable vector, after 3 rounds over 16 centroids."""
+    done = bit_planes.cluster_vectors(read_table(spark, tables_dir, "embeddings"), k=16, rounds=3, scale=64)
+    digits = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return done.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(digits, 256).alias("centroid_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document under a model learned from four fifths of them; ``held_out`` marks the others."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_fold(5) == 1, F.lit(False))
+    return interpolation.score_texts(docs, ~held_out).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

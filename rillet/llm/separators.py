@@ -7,12 +7,9 @@ joins the documents that run from one block into the next.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +72,3 @@ def document_token_counts(spark: SparkSession, folder: str, separator: int, id_b
     return each.select("path", (F.col("earlier") + F.col("i")).alias("document"), F.col("doc.start").alias("start"),
                        (F.col("doc.end") - F.col("doc.start") - closed.cast("int")).alias("n_tokens"),
                        closed.alias("closed"))
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

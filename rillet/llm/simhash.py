@@ -9,13 +9,10 @@ within radius agrees in at least one of 31 tables.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,6 +152,3 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id
     least = named.groupBy("root").agg(F.min("least").alias("component_id"))
     final = named.select("fingerprint", "root").join(least, "root").select("fingerprint", "component_id")
     return marked.join(final, "fingerprint").select("doc_id", "fingerprint", "component_id")
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,11 +18,8 @@ counted one by one instead, which Spark spreads over all tasks.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -315,6 +312,3 @@ def _join_span(runs, span):
     return (F.when(F.size(runs) == 0, F.array(span))
             .when(span["begin"] <= last["end"], F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer)))
             .otherwise(F.concat(runs, F.array(span))))
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

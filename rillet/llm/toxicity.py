@@ -8,12 +8,10 @@ text once. Which words insult, and what each kind of clause weighs, is learned f
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -193,6 +191,3 @@ def toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     for kind, weight in zip(KINDS, model.weights):
         total = total + F.log1p(kind) * float(weight)
     return clause_features(rows, model.terms).select("doc_id", (1 / (1 + F.exp(-total))).alias("score"), *KINDS)
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

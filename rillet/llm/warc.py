@@ -14,12 +14,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
-import sys
 import uuid
 
 import pyarrow as pa
 import zstandard
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,6 +175,3 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     frames = (index.groupBy("file", "frame_at", "frame_bytes")
               .agg(F.collect_list(F.struct("record_at", "record_bytes")).alias("records")))
     return frames.mapInArrow(run, READ)
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,6 @@ from types import ModuleType
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from rillet.session import new_work_path
@@ -134,6 +133,3 @@ class WordTokenizer:
         flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
         token_offsets = np.concatenate([[0], np.cumsum(lengths[codes])])[offsets]
         return spread(codes, lengths, flat), token_offsets
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
