@@ -8,9 +8,10 @@ is costly then runs on the distinct words alone, and NumPy spreads it over the t
 from __future__ import annotations
 
 import sys
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from types import ModuleType
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -72,23 +73,33 @@ def spread(codes: np.ndarray, lengths: np.ndarray, flat: np.ndarray) -> np.ndarr
     return flat[np.repeat(starts[codes] - (ends - n), n) + np.arange(total)]
 
 
+def _byte_letters() -> dict[int, int]:
+    """How byte-level tokenizers write each byte as a character: printable ones as they are, the others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 0x100 + i for i, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 class WordTokenizer:
-    """A ``tokenizers`` tokenizer for which white space only separates words.
+    """A byte-level ``tokenizers`` tokenizer for which white space only separates words.
 
-    Since no token spans white space, a text's ids are those of its words in order,
-    and each distinct word is encoded once per worker. ``definition`` is the content
-    of the tokenizer's JSON file, so that executors need not see the file. Without
-    ``marks`` the names of special tokens inside a text are ordinary text.
+    Since no token spans white space, a text's ids are those of its words in order, and each
+    distinct word of a slice is encoded once. The words of the last slice stay known, so frequent ones are
+    rarely encoded again and a worker never holds more than one slice's words. ``definition`` is the content
+    of the tokenizer's JSON file, so that executors need not see the file. Without ``marks`` the names
+    of special tokens inside a text are ordinary text.
     """
 
-    LIMIT = 600_000
-
     def __init__(self, definition: str, marks: bool = True):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = not marks
         self.size = self.tokenizer.get_vocab_size()
-        self.known: dict[str, list[int]] = {}
+        self.stop, self.comma = (self.tokenizer.token_to_id(p + "</w>") for p in ".,")
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def shared(cls, definition: str, marks: bool = True) -> WordTokenizer:
@@ -99,24 +110,38 @@ class WordTokenizer:
             held[key] = cls(definition, marks)
         return held[key]
 
-    def _learn(self, words: list[str]) -> None:
-        done = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update(zip(words, (x.ids for x in done)))
-
-    def word_ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word. A final full stop or comma after a letter or digit is a token of its own,
-        and ASCII capitals count as small letters, so such words share one encoding."""
-        known = self.known
-        if len(known) > self.LIMIT:
-            known.clear()
-        new = [w for w in words if w not in known]
-        if new:
-            plain = [w.lower() if w.isascii() else w for w in new]
-            plain = [w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalnum() else w for w in plain]
-            self._learn([w for w in {*plain, ".", ","} if w not in known])
-            known.update((w, known[p] + known[w[-1]] if w[-1:] in (".", ",") and w[-2:-1].isalnum() else known[p])
-                         for w, p in zip(new, plain) if w != p)
-        return [known[w] for w in words]
+    def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of distinct words, as unsigned 32-bit numbers. Small letters alone are one unit that normalising leaves as it is, so the model can encode them."""
+        tokenize, ids = self.tokenizer.model.tokenize, {}
+        for w in words:
+            if w.isalpha() and w.islower() and is_normalized("NFC", w):
+                letters = w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids[w] = array("I", [t.id for t in tokenize(letters)]).tobytes()
+        others = [w for w in words if w not in ids]
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        ids.update((w, array("I", x.ids).tobytes()) for w, x in zip(others, encoded))
+        return ids
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All words' ids end to end, and how many each word has.
+
+        A final full stop or comma after a letter or digit is a token of its own, and ASCII capitals count as
+        small letters, so such words share one encoding.
+        """
+        small = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+        pointed = pc.match_substring_regex(small, r"[\pL\pN][.,]$")
+        stems = pc.if_else(pointed, pc.utf8_slice_codeunits(small, 0, -1), small).dictionary_encode()
+        distinct = stems.dictionary.to_pylist()
+        known = {w: self.known[w] for w in distinct if w in self.known}
+        known.update(self._encoded([w for w in distinct if w not in known]))
+        self.known = known
+        ids = [known[w] for w in distinct]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
+        codes, pointed = stems.indices.to_numpy(), pointed.to_numpy(zero_copy_only=False)
+        stop = pc.ends_with(small, ".").to_numpy(zero_copy_only=False)[pointed]
+        ends = np.cumsum(lengths[codes])[pointed]
+        return np.insert(spread(codes, lengths, flat), ends, np.where(stop, self.stop, self.comma)), lengths[codes] + pointed
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end (unsigned 32-bit), and where each text starts (n + 1 offsets).
@@ -124,12 +149,10 @@ class WordTokenizer:
         ``end_id`` closes every text, empty ones included.
         """
         offsets, codes, distinct = word_codes(texts)
-        ids = self.word_ids(distinct.to_pylist())
+        flat, lengths = self.word_ids(distinct)
         if end_id is not None:
-            codes = np.insert(codes, offsets[1:], len(ids))
+            codes = np.insert(codes, offsets[1:], len(lengths))
             offsets = offsets + np.arange(len(offsets))
-            ids = [*ids, [end_id]]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+            flat, lengths = np.append(flat, np.uint32(end_id)), np.append(lengths, 1)
         token_offsets = np.concatenate([[0], np.cumsum(lengths[codes])])[offsets]
         return spread(codes, lengths, flat), token_offsets
