@@ -15,6 +15,7 @@ Unknown fields, and names that differ only in case, are not errors.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,22 @@ _INT_RANGES = {
 }
 _OBJECT = "map<string,variant>"
 _ARRAY = "array<variant>"
+# Closes a text under test. No text can hold the number, as each process draws its own.
+END_MARK = secrets.randbelow(1 << 53)
 
 
-def _member(v: Column, name: str) -> Column:
+def _member(v: Column, name: str, at: str = "$") -> Column:
     # Exact, case-sensitive member lookup; SQL NULL when absent.
-    return F.try_variant_get(v, f"$['{name}']", "variant")
+    return F.try_variant_get(v, f"{at}['{name}']", "variant")
+
+
+def closed(text: Column) -> Column:
+    """The text as the first element of a JSON array whose second is an end mark.
+
+    JSON parsers stop after the first value. Here that is the array, so text after an object, even text that
+    closes the array itself, moves the mark or makes the array malformed.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"_end":{END_MARK}}}]'))
 
 
 def _any(flags: list[Column]) -> Column:
@@ -94,14 +106,19 @@ def with_json_problem(df: DataFrame, text_col: str, schema: T.StructType, out_co
     'malformed' means not one JSON object. The variant and the members of the
     top-level object are each extracted once, in their own projection, so no
     work repeats inside the classification.
+
+    The variant parser rejects repeated names, which are legal JSON. Only then is the text parsed
+    again, as a map, in which the last of equal names counts.
     """
     text = F.col(text_col)
-    parsed = df.withColumn("_jv", F.try_parse_json(text))
-    # The variant parser rejects repeated names, which are legal JSON; only then is the text parsed again.
-    whole = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,string>>")
-    is_object = text.rlike("^[ \\t\\r\\n]*\\{") & F.coalesce(F.size(whole) == 2, F.lit(False))
-    members = parsed.select("*", is_object.alias("_jobj"),
-                            *[_member(F.col("_jv"), f.name).alias(f"_jm{i}") for i, f in enumerate(schema.fields)])
+    opens = text.rlike("^[ \\t\\r\\n]*\\{")
+    parsed = df.withColumn("_jv", F.when(opens, F.try_parse_json(closed(text))))
+    again = lambda kind: F.when(opens & F.col("_jv").isNull(), F.from_json(closed(text), f"array<map<string,{kind}>>"))
+    parsed = parsed.select("*", again("variant").alias("_jr"), again("string").alias("_js"))
+    ended = (F.try_variant_get("_jv", "$[1]._end", "bigint") == END_MARK) | (F.get("_js", 1)["_end"] == str(END_MARK))
+    repeated = lambda name: F.try_element_at(F.filter(F.map_entries(F.get("_jr", 0)), lambda e: e["key"] == name), F.lit(-1))["value"]
+    members = parsed.select(*df.columns, F.coalesce(ended, F.lit(False)).alias("_jobj"), *[
+        F.coalesce(_member(F.col("_jv"), f.name, "$[0]"), repeated(f.name)).alias(f"_jm{i}") for i, f in enumerate(schema.fields)])
     facts = []
     for i, f in enumerate(schema.fields):
         if isinstance(f.dataType, (T.StructType, T.ArrayType)):
@@ -123,16 +140,14 @@ def with_json_problem(df: DataFrame, text_col: str, schema: T.StructType, out_co
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse text that is one JSON object; anything else gives a struct of nulls, blank or null text null.
-
-    The JSON parser stops after the first value. Inside an array that a null closes, text after the
-    object makes the array longer or malformed, so it does not go unnoticed.
-    """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema))
+    """Parse text that is one JSON object; anything else gives a struct of nulls, null or empty text null."""
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.LongType())]))
     nothing = F.lit(None).cast(schema)
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    one = F.transform(F.array(wrapped), lambda a: F.when(F.size(a) == 2, F.get(a, 0)))
-    return F.when(text.isNull() | is_blank(text), nothing).otherwise(F.coalesce(F.get(one, 0), nulls))
+    fields = lambda r: F.when(r.isNotNull(), F.struct(*[r[f.name].alias(f.name) for f in schema.fields]))
+    # A lambda names the parsed array, which is then worked out once.
+    one = F.transform(F.array(F.from_json(closed(text), marked)), lambda a: F.when(F.get(a, 1)["_end"] == END_MARK, fields(F.get(a, 0))))
+    return F.when(text.isNull() | (text == ""), nothing).otherwise(F.coalesce(F.get(one, 0), nulls))
 
 
 def is_blank(text: Column) -> Column:

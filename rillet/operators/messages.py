@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from rillet.functions.identity import has_identity, identity_hash
 from rillet.functions.json_checks import keep_flagged, parse_object, with_json_problem
 from rillet.operators.ranking import global_position
-from rillet.session import ensure_checkpoint_dir
 from rillet.schemas import INVOICE_SCHEMA
 
 MESSAGE_COLUMNS = ["key", "value", "topic", "timestamp"]
@@ -118,6 +117,26 @@ def latest_per_identity(messages: DataFrame) -> DataFrame:
                          F.col("_last.timestamp").alias("timestamp"))
 
 
+def merge_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The merged table of :func:`merge_messages`, with ``change``: 'insert', 'update' or null for a row left as it was.
+
+    Further columns of the target are kept, null in inserted rows.
+    """
+    extra = [c for c in target.columns if c not in MESSAGE_COLUMNS]
+    # Rows without an identity never match; a hash of the delivery spreads them over partitions.
+    spread = F.coalesce(identity_hash(F.col("key"), F.col("value")), F.xxhash64("key", "topic", "timestamp"))
+    t = target.select(F.struct(*MESSAGE_COLUMNS, *extra).alias("t"), spread.alias("_h"), "key", "value")
+    b = latest_per_identity(batch).select(F.struct(*MESSAGE_COLUMNS).alias("b"), spread.alias("_h"), "key", "value")
+    # One outer join gives updates and inserts alike, as null keys and payloads equal nothing.
+    both = t.join(b, ["_h", "key", "value"], "full").select("t", "b")
+    old, new = F.col("t").isNotNull(), F.col("b").isNotNull()
+    pick = lambda first, c: F.when(old if first == "t" else new, F.col(f"{first}.{c}")).otherwise(
+        F.col(f"{'b' if first == 't' else 't'}.{c}")).alias(c)
+    change = F.when(~old, "insert").when(new, "update")
+    return both.select(pick("t", "key"), pick("t", "value"), pick("b", "topic"), pick("b", "timestamp"),
+                       *[F.col(f"t.{c}").alias(c) for c in extra], change.alias("change"))
+
+
 def merge_messages(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of decoded messages into a target table on key plus whole payload.
 
@@ -125,39 +144,17 @@ def merge_messages(target: DataFrame, batch: DataFrame) -> DataFrame:
     take the batch row's topic and timestamp and stay; batch rows whose
     identity is not in the target are inserted; rows with a null key or null
     payload never match and are always inserted. Nothing is deleted. The batch
-    is first reduced to its latest row per identity.
-
-    The target is joined once (left outer) to the batch, and the inserts are the
-    batch identities missing from the target's distinct identities. Spark picks
-    the joins by the sizes it finds and may split a skewed partition of either.
+    is first reduced to its latest row per identity. Either side is read and shuffled once.
     """
-    # The batch feeds both joins; cut it once into the shared checkpoint
-    # folder so a lazily decoded batch is not parsed again per join.
-    ensure_checkpoint_dir(batch.sparkSession)
-    # Rows without an identity never match; a hash of the delivery spreads them over partitions.
-    spread = F.coalesce(identity_hash(F.col("key"), F.col("value")), F.xxhash64("key", "topic", "timestamp"))
-    keyed = latest_per_identity(batch).checkpoint().withColumn("_h", spread)
-    t = target.select(*MESSAGE_COLUMNS).withColumn("_h", spread)
-    b = keyed.select(F.col("_h").alias("_bh"), F.col("key").alias("_bkey"),
-                     F.col("value").alias("_bvalue"), F.col("topic").alias("_btopic"),
-                     F.col("timestamp").alias("_bts"))
-    cond = (t["_h"] == b["_bh"]) & (t["key"] == b["_bkey"]) & (t["value"] == b["_bvalue"])
-    updated = t.join(b, cond, "left").select(
-        "key", "value",
-        F.when(F.col("_bh").isNotNull(), F.col("_btopic")).otherwise(F.col("topic")).alias("topic"),
-        F.when(F.col("_bh").isNotNull(), F.col("_bts")).otherwise(F.col("timestamp")).alias("timestamp"))
-    target_ids = t.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("_h", "key", "value").distinct()
-    inserted = keyed.join(target_ids, ["_h", "key", "value"], "left_anti")
-    return updated.unionByName(inserted.select(*MESSAGE_COLUMNS))
+    return merge_changes(target.select(*MESSAGE_COLUMNS), batch).select(*MESSAGE_COLUMNS)
 
 
 def with_payload(records: DataFrame) -> DataFrame:
-    """Records whose value decodes to a non-null payload: not null, not empty, not blank.
+    """Records whose value decodes to a non-null payload: neither null nor empty.
 
     Tested on the raw bytes, so the filter never parses the JSON.
     """
-    text = utf8_text(F.col("value"))
-    return records.where(F.col("value").isNotNull() & ~text.rlike("^[ \\t\\r\\n]*\\z"))
+    return records.where(F.octet_length("value") > 0)
 
 
 def latest_per_invoice_number(messages: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def parse_invoice(text: str | None):
 def decode_value(raw: bytes | None):
     if raw is None or len(raw) == 0:
         return None
-    return parse_invoice(bytes(raw).decode("utf-8", "replace"))
+    return parse_invoice(bytes(raw).decode("utf-8", "replace")) or NULL_INVOICE
 
 
 def decode_key(raw: bytes | None):

@@ -61,6 +61,40 @@ def test_parsing_is_permissive(spark):
     assert mistyped.NumberOfItems is None and mistyped.StoreID is None
 
 
+ONE_OBJECT = {  # made-up lines, and whether each is one JSON object
+    '{"InvoiceNumber":"1"}': True, ' {"InvoiceNumber":"1"}\t': True, '{"InvoiceNumber":"0","InvoiceNumber":"1"}': True,
+    '{"InvoiceNumber":"1"},{"InvoiceNumber":"2"}]': False, '{"InvoiceNumber":"1"}]': False, '{"InvoiceNumber":"1"},null]': False,
+    '{"InvoiceNumber":"1"},{"_end":1}]': False, '{"InvoiceNumber":"1"}{"InvoiceNumber":"2"}': False, '{"InvoiceNumber":"1"} x': False,
+    '[{"InvoiceNumber":"1"}]': False, '"InvoiceNumber"': False, "null": False, '{"InvoiceNumber":"1"': False}
+
+
+def test_scan_decode_and_quarantine_agree_on_what_one_object_is(spark):
+    texts = list(ONE_OBJECT)
+    scanned = I.parse_json_lines(lines(spark, *texts), "line", keep=["line"]).collect()
+    assert {r.line: r.InvoiceNumber for r in scanned} == {t: "1" if good else None for t, good in ONE_OBJECT.items()}
+    records = spark.createDataFrame([(b"k", t.encode(), "t", 0, i, dt.datetime(2026, 1, 1)) for i, t in enumerate(texts)],
+                                    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    decoded = {r.offset: r.value.InvoiceNumber for r in M.decode_messages(records, keep=["offset"]).collect()}
+    assert decoded == {i: "1" if good else None for i, good in enumerate(ONE_OBJECT.values())}
+    assert {r.offset: r.problem for r in M.decode_problems(records).collect()} == {
+        i: "malformed" for i, good in enumerate(ONE_OBJECT.values()) if not good}
+    assert {r.line for r in I.line_problems(lines(spark, *texts)).where("reason IS NULL").collect()} == {
+        t for t, good in ONE_OBJECT.items() if good}
+
+
+def test_blank_payloads_are_malformed_not_missing(spark):
+    records = spark.createDataFrame([(i, v, "t", dt.datetime(2026, 1, 1)) for i, v in ((b"0", None), (b"1", b""), (b"2", b" \n"))],
+                                    "key binary, value binary, topic string, timestamp timestamp")
+    assert {r.key: r.value and set(r.value) for r in M.decode_messages(records).collect()} == {"0": None, "1": None, "2": {None}}
+
+
+def test_fields_are_checked_although_a_name_repeats(spark):
+    bad = '{"Else":1,"Else":2,"NumberOfItems":"three"}', '{"NumberOfItems":1,"NumberOfItems":"three"}'
+    good = '{"Else":1,"Else":2,"NumberOfItems":3}', '{"NumberOfItems":"three","NumberOfItems":1}'
+    got = {r.line: r.reason for r in I.line_problems(lines(spark, *bad, *good)).collect()}
+    assert got == {**dict.fromkeys(bad, "type_mismatch"), **dict.fromkeys(good)}
+
+
 def invoices(spark, records):
     return spark.createDataFrame(records, INVOICE_SCHEMA)
 
