@@ -23,6 +23,7 @@ from rillet.session import ensure_checkpoint_dir
 from rillet.sources import fs
 from rillet.sources.files import stream_json_lines
 from rillet.sources.tables import read_table
+from rillet.streaming.day_table import DayTable
 from rillet.streaming.sinks import append_stream, complete_stream, foreach_batch, sql_per_batch
 from rillet.streaming.triggers import trigger_for
 from rillet.streaming.upsert import MessageTable, batch_key_for
@@ -93,6 +94,28 @@ def upsert_job(records: DataFrame, table: MessageTable, checkpoint: str, topics=
     return foreach_batch(decoded, merge, checkpoint, trigger_for(mode, interval), query_name)
 
 
+def day_upsert_job(records: DataFrame, table: DayTable, checkpoint: str, topics=(INVOICE_TOPIC,),
+                   mode: str = "continuous", interval: str = "10 seconds",
+                   query_name: str | None = "topic_day_upsert") -> StreamingQuery:
+    """Like :func:`upsert_job`, into a table kept by day, which also tells other tables what changed."""
+    decoded = M.decode_messages(M.subscribe(records, list(topics)))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_key_for(checkpoint, batch_id))
+
+    return foreach_batch(decoded, merge, checkpoint, trigger_for(mode, interval), query_name)
+
+
+def changed_silver_job(table: DayTable, silver_path: str, checkpoint: str, mode: str = "continuous",
+                       interval: str = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the line items of newly inserted messages to the silver table.
+
+    Updates change only a message's topic and time, so a redelivery adds no line items.
+    """
+    inserted = table.changes(max_files_per_trigger).where("change = 'insert'").select("value.*")
+    return append_stream(I.flatten_invoices(inserted), silver_path, checkpoint, trigger_for(mode, interval), "silver_from_changes")
+
+
 def replay_checkpoint(checkpoint: str) -> str:
     """A fresh progress folder for a replay, never the normal checkpoint."""
     return f"{checkpoint.rstrip('/')}-replay-{uuid.uuid4().hex[:12]}"
