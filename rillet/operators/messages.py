@@ -7,7 +7,7 @@ timestamp timestamp``. Its identity is its key plus its whole payload
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,6 +149,38 @@ def merge_messages(target: DataFrame, batch: DataFrame) -> DataFrame:
     return merge_changes(target.select(*MESSAGE_COLUMNS), batch).select(*MESSAGE_COLUMNS)
 
 
+def missing_records(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Decoded records with ``missing``: whether no landed row has the same key and payload.
+
+    Here nulls equal nulls, and a null payload differs from a payload of nulls. Topic and time don't matter.
+    """
+    identity = F.xxhash64(F.col("key").isNull(), "key", F.col("value").isNull(), "value").alias("_h")
+    known = landed.select(identity, F.struct("key", "value").alias("_id")).distinct().withColumn("_landed", F.lit(True))
+    # Whole structs are equal if their null fields are, so one comparison covers null keys and payloads.
+    found = records.select("*", identity, F.struct("key", "value").alias("_id")).join(known, ["_h", "_id"], "left")
+    return found.withColumn("missing", F.col("_landed").isNull()).drop("_h", "_id", "_landed")
+
+
+def missing_runs(marked: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Unbroken runs of missing records: topic, partition, first_offset, last_offset and records.
+
+    ``marked`` has topic, partition, offset and ``missing``. Only a landed record ends a run, so a run is known by the number
+    of landed records before it. They are counted in blocks of ``block`` offsets and then across blocks, which spreads a
+    topic partition of any length over many tasks.
+    """
+    where = ["topic", "partition"]
+    blocks = marked.select(*where, "offset", "missing", F.floor(F.col("offset") / block).alias("_block"))
+    landed = F.sum(F.when(F.col("missing"), 0).otherwise(1))
+    earlier = Window.partitionBy(*where).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocks.groupBy(*where, "_block").agg(landed.alias("_n"))
+    totals = totals.select(*where, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
+    inside = blocks.withColumn("_inside", landed.over(Window.partitionBy(*where, "_block").orderBy("offset")))
+    numbered = inside.join(totals, [*where, "_block"]).where("missing")
+    return numbered.groupBy(*where, (F.col("_earlier") + F.col("_inside")).alias("_run")).agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count(F.lit(1)).cast("bigint").alias("records")).drop("_run")
+
+
 def with_payload(records: DataFrame) -> DataFrame:
     """Records whose value decodes to a non-null payload: neither null nor empty.
 

@@ -4,31 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.operators.invoices import flatten_invoices, parse_json_lines
 from rillet.schemas import INVOICE_SCHEMA
+from rillet.session import new_work_path
 from rillet.sources.tables import stream_table
+from rillet.streaming.latest import CHANGE, latest_changes
 from rillet.streaming.sinks import append_stream, foreach_batch, overwrite_table
 from rillet.streaming.triggers import trigger_for
 
 LINE = ["landed_at", "feed_id"]
 
 
-def item_sales(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per ItemCode: invoices, line_items, quantity and total_value.
+def item_sales(changes: DataFrame) -> DataFrame:
+    """Per ItemCode: running invoices, line_items, quantity and total_value, from signed item lists of invoices.
 
-    An invoice number counts once, by the line that landed last; if that line has no items, the
-    invoice adds nothing. Both tables carry the landed line's ``landed_at`` and ``feed_id``.
+    ``changes`` has sign and payload, the items as JSON. An item that no invoice holds any more has 0 invoices.
     """
-    # Grouping comes before the null test, which would otherwise reach the JSON parse of an unwritten table.
-    latest = bronze.groupBy("InvoiceNumber").agg(F.max(F.struct(*LINE)).alias("last")).select("InvoiceNumber", "last.*")
-    sold = silver.join(latest, ["InvoiceNumber", *LINE], "left_semi").where("ItemCode IS NOT NULL")
-    # First per item and invoice, so that the best sellers spread over many tasks.
-    each = sold.groupBy("ItemCode", "InvoiceNumber").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("ItemQty").alias("quantity"), F.sum("TotalValue").alias("value"))
-    return each.groupBy("ItemCode").agg(
-        F.count(F.lit(1)).alias("invoices"), F.sum("n").alias("line_items"),
-        F.sum("quantity").alias("quantity"), F.sum("value").alias("total_value"))
+    items = F.from_json("payload", "array<struct<ItemCode string, ItemQty bigint, TotalValue double>>")
+    each = changes.select("sign", items.alias("items")).select("sign", "items.ItemCode", F.posexplode("items").alias("place", "item"))
+    first = F.array_position("ItemCode", F.col("item.ItemCode")) == F.col("place") + 1
+    sold = each.where("item.ItemCode IS NOT NULL").select(F.col("item.ItemCode").alias("code"), "sign", "item.ItemQty", "item.TotalValue", first.alias("first"))
+    signed = lambda c: F.sum(F.col("sign") * F.col(c))
+    # A sum over nothing is null, so the values summed are counted too.
+    held = lambda c: F.sum(F.when(F.col(c).isNotNull(), F.col("sign"))) > 0
+    return sold.groupBy(F.col("code").alias("ItemCode")).agg(
+        F.coalesce(F.sum(F.when(F.col("first"), F.col("sign"))), F.lit(0)).cast("bigint").alias("invoices"),
+        F.sum("sign").cast("bigint").alias("line_items"), F.when(held("ItemQty"), signed("ItemQty")).alias("quantity"),
+        F.when(held("TotalValue"), signed("TotalValue")).alias("total_value"))
 
 
 def run_layers(lines: DataFrame, name: str, folder: str, fmt: str = "parquet") -> str:
@@ -37,6 +41,10 @@ def run_layers(lines: DataFrame, name: str, folder: str, fmt: str = "parquet") -
     ``lines`` has feed_id, landed_at and line. Tables and one checkpoint for each layer lie under
     ``folder``. Every layer drains what is new and stops, so a later call resumes there, and one
     without new lines changes nothing. Returns the gold table's name.
+
+    Gold has one row per ItemCode: invoices, line_items, quantity and total_value. An invoice number counts once, by the
+    line that landed last; if that line has no items, the invoice adds nothing. A newer line takes back what
+    the older one had added, so only the items of new lines are worked on. Sums of values are then exact to rounding.
     """
     spark = lines.sparkSession
     bronze, silver, gold = (f"{name}_{layer}" for layer in ("bronze", "silver", "gold"))
@@ -49,8 +57,14 @@ def run_layers(lines: DataFrame, name: str, folder: str, fmt: str = "parquet") -
         finish(append_stream(df, f"{folder}/{layer}", f"{folder}/checkpoints/{layer}", trigger_for("drain"),
                              fmt=fmt, table=table))
 
-    def sell(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(item_sales(spark.table(bronze), spark.table(silver)), f"{folder}/gold", fmt, gold)
+    def amend(changed: DataFrame, batch_id: int) -> None:
+        """Replace the changed items' rows. The totals are whole, so repeating a batch does no harm."""
+        amended = changed.where("invoices > 0")
+        if spark.catalog.tableExists(gold):
+            amended = spark.table(gold).join(changed.select("ItemCode"), "ItemCode", "left_anti").unionByName(amended)
+        draft = new_work_path(spark, "gold")  # a table can't be read while it is replaced
+        amended.write.parquet(draft)
+        overwrite_table(spark.read.parquet(draft), f"{folder}/gold", fmt, gold)
 
     def followed() -> DataFrame:
         return stream_table(spark, None, INVOICE_SCHEMA, table=bronze)
@@ -58,5 +72,11 @@ def run_layers(lines: DataFrame, name: str, folder: str, fmt: str = "parquet") -
     land(parse_json_lines(lines, "line", keep=LINE), "bronze", bronze)
     land(flatten_invoices(followed()), "silver", silver)
     spark.catalog.refreshTable(silver)
-    finish(foreach_batch(followed(), sell, f"{folder}/checkpoints/gold", trigger_for("drain")))
+    items = F.to_json(F.transform("InvoiceLineItems", lambda i: F.struct(*(i[c].alias(c) for c in ("ItemCode", "ItemQty", "TotalValue")))))
+    lines = followed().select("InvoiceNumber", F.unix_micros("landed_at").alias("landed"), "feed_id", items.alias("items"))
+    changes = f"{folder}/sales_changes"
+    finish(append_stream(latest_changes(lines, "InvoiceNumber", "landed", "feed_id", "items"), changes,
+                         f"{folder}/checkpoints/sales_changes", trigger_for("drain")))
+    sales = item_sales(stream_table(spark, changes, T.StructType.fromDDL(CHANGE)))
+    finish(foreach_batch(sales, amend, f"{folder}/checkpoints/gold", trigger_for("drain"), output_mode="update"))
     return gold

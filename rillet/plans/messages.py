@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.operators import invoices as I
 from rillet.operators import messages as M
 from rillet.schemas import INVOICE_SCHEMA
-from rillet.session import ensure_checkpoint_dir
+from rillet.session import ensure_checkpoint_dir, new_work_path
 from rillet.sources import fs
 from rillet.sources.files import stream_json_lines
 from rillet.sources.tables import read_table
@@ -133,6 +133,22 @@ def replay_job(records_from_earliest: DataFrame, table: MessageTable, checkpoint
                       mode, interval, query_name="topic_replay")
 
 
+def replay_gaps(records: DataFrame, table: DayTable, topics=(INVOICE_TOPIC,)) -> DataFrame:
+    """Land the records of a bounded topic read that never landed, and nothing else.
+
+    Returns the runs of missing records found before: topic, partition, first_offset, last_offset and records. No
+    stream is started, so the normal ingestion and its checkpoint go on as they are.
+    """
+    spark = records.sparkSession
+    decoded = M.decode_messages(M.subscribe(records, list(topics)), keep=["partition", "offset"])
+    held = new_work_path(spark, "topic-gaps")
+    M.missing_records(decoded, table.read()).write.parquet(f"{held}/records")
+    marked = spark.read.parquet(f"{held}/records")
+    M.missing_runs(marked).write.parquet(f"{held}/runs")
+    table.merge(marked.where("missing"), held.rsplit("/", 1)[-1])
+    return spark.read.parquet(f"{held}/runs")
+
+
 def sql_job(records: DataFrame, sql: str, view_name: str, out_path: str, checkpoint: str,
             topics=(INVOICE_TOPIC,), mode: str = "continuous", interval: str = "10 seconds",
             args: dict | None = None) -> StreamingQuery:

@@ -17,7 +17,7 @@ from rillet.operators.ranking import global_position
 from rillet.session import ensure_checkpoint_dir, new_work_path
 from rillet.sources.files import read_text_records, stream_text_records
 from rillet.sources.tables import read_table
-from rillet.streaming.sinks import complete_stream, overwrite_table
+from rillet.streaming.sinks import complete_stream, overwrite_table, update_stream
 from rillet.streaming.triggers import trigger_for
 
 
@@ -59,6 +59,17 @@ def running_word_count_job(spark: SparkSession, source: str, table_path: str, ch
                            query_name="word_count")
 
 
+def changed_word_count_job(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+                           mode: str = "back_to_back", interval: str = "20 seconds",
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Like :func:`running_word_count_job`, but writes only the words that a micro-batch brought.
+
+    ``latest_rows(spark, table_path, ["words"])`` gives the current counts.
+    """
+    records = stream_text_records(spark, source, max_files_per_trigger=max_files_per_trigger)
+    return update_stream(count_words_in_records(records), table_path, checkpoint, trigger_for(mode, interval), "changed_word_count")
+
+
 # Jobs over the text_drops table ----------------------------------------------
 
 def text_records(spark: SparkSession, tables_dir: str) -> DataFrame:

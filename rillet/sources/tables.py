@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -16,6 +17,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     return spark.read.format(fmt).load(table_path(tables_dir, name))
 
 
+def latest_rows(spark: SparkSession, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
+    """The current rows of a table that :func:`rillet.streaming.sinks.update_stream` wrote: the last of each key."""
+    rows = spark.read.format(fmt).load(path)
+    others = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("last"))
+    return last.select(*keys, *[F.col(f"last.{c}").alias(c) for c in others])
+
+
 def stream_table(spark: SparkSession, path: str | None, schema: T.StructType, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None, table: str | None = None) -> DataFrame:
     """Rows appended to a table directory, or to the catalog table ``table``, as a stream.

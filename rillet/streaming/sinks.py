@@ -4,6 +4,7 @@
 * :func:`append_stream` appends each micro-batch; the file sink's commit log
   makes restarts exactly-once.
 * :func:`complete_stream` rewrites the whole aggregate every micro-batch.
+* :func:`update_stream` writes only the rows that a micro-batch changed.
 * :func:`sql_per_batch` runs a caller's SQL over every micro-batch.
 * :func:`publish_stream` publishes key/value rows to a Kafka topic.
 """
@@ -63,10 +64,22 @@ def complete_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict,
     return _stream_writer(df, checkpoint, trigger, query_name, "complete").foreachBatch(replace).start()
 
 
+def update_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict,
+                  query_name: str | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Write the aggregate's changed rows of every micro-batch to a ``batch_id=N`` folder of their own.
+
+    A retried micro-batch replaces its own folder. :func:`rillet.sources.tables.latest_rows` reads the table.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format(fmt).mode("overwrite").save(f"{path}/batch_id={batch_id}")
+
+    return _stream_writer(df, checkpoint, trigger, query_name, "update").foreachBatch(write).start()
+
+
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                  trigger: dict, query_name: str | None = None) -> StreamingQuery:
+                  trigger: dict, query_name: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Apply batch logic ``fn(df, batch_id)`` to every micro-batch."""
-    return _stream_writer(df, checkpoint, trigger, query_name, "append").foreachBatch(fn).start()
+    return _stream_writer(df, checkpoint, trigger, query_name, output_mode).foreachBatch(fn).start()
 
 
 def sql_per_batch(df: DataFrame, sql: str, view_name: str, out_path: str, checkpoint: str,
