@@ -13,7 +13,10 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.words import kept
+
 BLOCK_BYTES = 16 << 20
+TASK_BYTES = 32 << 20
 
 
 def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
@@ -57,13 +60,17 @@ def document_token_counts(spark: SparkSession, folder: str, separator: int, id_b
              .where(F.col("length") > 0))
     blocks = files.select("path", "length", F.explode(
         F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(block_bytes).cast("bigint"))).alias("at"))
-    found = (blocks.repartition("path", "at")
+    # A row is small but stands for a whole block, so the number of tasks follows the bytes to read.
+    size = files.agg(F.sum("length")).first()[0] or 0
+    found = (blocks.repartition(1 + size // TASK_BYTES, "path", "at")
              .mapInArrow(search, "path string, at bigint, ends array<bigint>, rest boolean"))
+    found = spark.read.parquet(kept(found, "separators"))
+    # Only each block's count and last separator pass through the files' prefix sums, not the positions.
     before = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.select(
-        "path", "ends", "rest",
-        F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(0)).alias("begun"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"))
+    blocks = found.select("path", "at", F.size("ends").alias("n"), F.array_max("ends").alias("last"))
+    sums = blocks.select("path", "at", F.coalesce(F.max("last").over(before), F.lit(0)).alias("begun"),
+                         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    stitched = found.join(sums, ["path", "at"])
     starts = F.concat(F.array("begun"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0))))
     each = (stitched.where(F.size("ends") > 0)
             .select("path", "earlier", (F.size("ends") - 1).alias("final"), "rest",

@@ -282,7 +282,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, anchor: int = 200, id_col: s
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Returns per document doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept (the bytes left,
-    joined; a cut may fall inside a character) and the ``extra`` columns. Matches never cross documents, but
+    joined; a cut may fall inside a character) and, if any are named, the ``extra`` columns in a struct of that name. Matches never cross documents, but
     may lie in one and may overlap. All occurrences go, copies of a whole document included. Null texts
     are empty; texts shorter than ``length`` are kept as they are.
     """
@@ -290,7 +290,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, anchor: int = 200, id_col: s
     texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).select(*text_key(), "text")
     found = repeated_spans(texts.where(F.octet_length("text") >= length), length, anchor, crowded)
     found = spark.read.parquet(words.kept(found, "repeats")).withColumnsRenamed({"t1": "r1", "t2": "r2"})
-    rows = docs.select(F.struct(F.col(id_col).cast("bigint").alias("doc_id"), *extra).alias("row"),
+    rows = docs.select(F.struct(F.col(id_col).cast("bigint").alias("doc_id"), *([F.struct(*extra).alias("extra")] if extra else [])).alias("row"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).select("row", *text_key(), "text")
     marked = rows.join(found, (F.col("t1") == F.col("r1")) & (F.col("t2") == F.col("r2")), "left")
     spans = F.array_sort("spans")
@@ -303,7 +303,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, anchor: int = 200, id_col: s
     removed = F.aggregate("runs", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["begin"])
     kept_bytes = F.aggregate(gaps, F.lit(b""), lambda out, g: F.concat(out, F.substring(F.col("body"), g["a"] + 1, g["b"] - g["a"])))
     return plain.select("doc_id", F.length("body").cast("bigint").alias("n_bytes"), removed.alias("n_removed"),
-                        F.size("runs").cast("bigint").alias("n_spans"), kept_bytes.alias("kept"), *extra)
+                        F.size("runs").cast("bigint").alias("n_spans"), kept_bytes.alias("kept"), *(["extra"] if extra else []))
 
 
 def _join_span(runs, span):

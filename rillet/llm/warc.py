@@ -25,6 +25,7 @@ from rillet.llm.separators import open_folder
 from rillet.session import new_work_path
 
 FRAME_BYTES = 1 << 20
+TASK_BYTES = 32 << 20
 SEEK_MAGIC = 0x8F92EAB1
 SKIPPABLE_MAGIC = 0x184D2A5E
 INDEX = ("record_id string, file string, frame_at bigint, frame_bytes bigint, record_at bigint, record_bytes bigint")
@@ -174,4 +175,6 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     # A frame holds few records: it is closed once it reaches its size.
     frames = (index.groupBy("file", "frame_at", "frame_bytes")
               .agg(F.collect_list(F.struct("record_at", "record_bytes")).alias("records")))
-    return frames.mapInArrow(run, READ)
+    # An index row is small but stands for a stretch of archive, so the number of tasks follows the bytes to read.
+    size = index.agg(F.sum("record_bytes")).first()[0] or 0
+    return frames.repartition(1 + size // TASK_BYTES, "file", "frame_at").mapInArrow(run, READ)

@@ -179,21 +179,29 @@ def test_token_files_across_blocks(spark, workdir):
             (0, 0, 2, True), (1, 3, 0, True), (2, 4, 8, True), (3, 13, 1, False), (0, 0, 1, True)]
 
 
-def test_sketches_recover_differences(spark):
-    sides = [(["a.", "b."], ["a.", "c."]), ([], []), (["a."], []), ([f"{i}." for i in range(300)], [f"{i}." for i in range(100, 350)])]
-    df = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in sides], "a string, b string")
-    digest = lambda c: sketches.paragraph_digests(F.col(c))
-    got = df.select(digest("a").alias("a"), digest("b").alias("b")).select(sketches.likeness(F.col("a"), F.col("b"))).collect()
-    expected = [len({*a} & {*b}) / len({*a} | {*b}) if a or b else 1.0 for a, b in sides]
-    assert [r[0] for r in got] == pytest.approx(expected)
+def test_sketches_recover_differences():
+    rng = np.random.default_rng(4)
+    pool = np.unique(rng.integers(1, 1 << 63, 3000).astype(np.uint64))
+    sizes = [(0, 0, 0), (1, 1, 0), (1, 0, 0), (5, 5, 4), (40, 40, 27), (40, 40, 0), (300, 2, 1), (900, 1000, 880), (1500, 1400, 0), (70, 70, 70)]
+    for n, m, shared in sizes * 5:
+        order = rng.permutation(pool)
+        a, b = order[:n], order[n - shared:n - shared + m]
+        first, second = (sketches.from_text(sketches.as_text(sketches.sketch(np.sort(x)))) for x in (a, b))
+        assert set(sketches.differing(first, second)) == {*a} ^ {*b} and set(sketches.peeled(first)) == {*a}
+        assert sketches.likeness(first, second) == pytest.approx(shared / (n + m - shared) if n + m else 1)
 
 
-def test_fingerprints_give_all_digests_back(spark):
-    texts = ["", "a.", *(" ".join(f"{n}-{i}." for i in range(n)) for n in (7, 40, 300, 900))]
-    digests = frame(spark, texts).select(sketches.paragraph_digests(F.col("text")).alias("digests"))
-    got = digests.select("digests", sketches.fingerprint(F.col("digests")).alias("f")).select(
-        "digests", sketches.fingerprint_digests(F.col("f")).alias("back")).collect()
-    assert len(got) == len(texts) and all(sorted(r.back) == sorted(r.digests) for r in got)
+def test_folded_sketches_are_those_of_the_smaller_width():
+    digests = np.arange(1, 60, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    assert (sketches.folded(sketches.sketch(digests, 48), 12) == sketches.sketch(digests, 12)).all()
+
+
+def test_versions_are_compared_by_their_sentences(spark):
+    rows = [(1, "One. Two! Three\nFour", "Two! One. Five. Three", 1), (2, None, "", 2), (None, "A. A. A.", "A.", 3), (1, "x", None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, other string, cells int").repartition(2)
+    got = {r.cells: r for r in sketches.compare_texts(docs, ["text", "other"], [("text", "other")]).collect()}
+    assert {k: r.near_text_other for k, r in got.items()} == pytest.approx({1: 3 / 5, 2: 1.0, 3: 1.0, 4: 0.0})
+    assert got[3].text == got[3].other != got[1].text and got[2].text == got[2].other == got[4].other and got[3].doc_id is None
 
 
 def test_benchmark_items_are_found(spark):
@@ -230,6 +238,28 @@ def test_archives_read_back(spark, workdir):
         assert len(sizes) == index.where(F.col("file") == file).select("frame_at").distinct().count()
 
 
+def test_reads_are_spread_by_their_bytes(spark, workdir, monkeypatch):
+    pages = spark.createDataFrame([(i, "u", prose(400, i).encode()) for i in range(40)], "page_id bigint, url string, payload binary")
+    index = warc.write_archives(warc.record_types(pages), f"{workdir}/archives", frame_bytes=2000)
+    size = index.agg(F.sum("record_bytes")).first()[0]
+    monkeypatch.setattr(warc, "TASK_BYTES", size // 9)
+    assert warc.read_records(index).select(F.spark_partition_id()).distinct().count() > 4
+    os.makedirs(f"{workdir}/ids")
+    ids = np.random.default_rng(1).integers(0, 50, 60_000).astype("<u2")
+    ids.tofile(f"{workdir}/ids/a.bin")
+    monkeypatch.setattr(separators, "TASK_BYTES", 10_000)
+    counts = separators.document_token_counts(spark, f"{workdir}/ids", 7, block_bytes=4000).collect()
+    ends = [-1, *np.flatnonzero(ids == 7).tolist()] + ([] if ids[-1] == 7 else [len(ids)])
+    assert sorted((r.start, r.n_tokens) for r in counts) == [(a + 1, b - a - 1) for a, b in zip(ends, ends[1:])]
+    written = [f for f in os.listdir(queries_folder(spark)) if f.startswith("separators-")]
+    newest = max(written, key=lambda f: os.path.getmtime(f"{queries_folder(spark)}/{f}"))
+    assert len([f for f in os.listdir(f"{queries_folder(spark)}/{newest}") if f.endswith(".parquet")]) > 6
+
+
+def queries_folder(spark):
+    return spark.conf.get("spark.checkpoint.dir") + "/rillet"
+
+
 def test_empty_tables_give_no_rows(spark):
     none = frame(spark, [""]).where("doc_id < 0")
     assert suffix_dedup.cut_repeats(none).count() == 0
@@ -237,4 +267,4 @@ def test_empty_tables_give_no_rows(spark):
     assert packing.pack_documents(none, queries.word_tokenizer_json()).count() == 0
     assert language.train(none.withColumn("lang", F.lit("x"))) is None
     assert language.detect_language(none, None).count() == 0
-    assert re.fullmatch("[0-9a-f]+", spark.range(1).select(sketches.fingerprint(sketches.paragraph_digests(F.lit("")))).first()[0])
+    assert sketches.compare_texts(none, ["text"], []).count() == 0
