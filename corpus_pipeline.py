@@ -44,13 +44,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 400 bytes and more that repeat. Documents that were nothing else are left out."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    done = suffix_dedup.cut_repeats(docs, extra=others)
+    done = suffix_dedup.cut_repeats(docs, extra=tuple(c for c in docs.columns if c not in ("text", "n_chars")))
     # A cut may leave part of a character, which goes too.
     text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
     text = text.otherwise(F.col("kept").cast("string"))
-    done = done.where("n_removed = 0 OR n_removed < n_bytes").withColumn("text", text)
-    return done.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    left = done.where("n_removed = 0 OR n_removed < n_bytes").select("extra", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return left.select(*[(new[c] if c in new else F.col("extra")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
