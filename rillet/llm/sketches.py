@@ -1,166 +1,146 @@
 """Document fingerprints that tell which paragraphs differ: invertible Bloom lookup sketches.
 
-A sketch is a small table of cells. Each paragraph digest is added to one cell in each of
-three rows, and a cell keeps only the count, the XOR of its digests and the XOR of their
-check sums. Subtracting two documents' sketches cancels what they share. A cell left with a
-single digest gives that digest away; taking it out of its other cells uncovers more, until
-all differing digests are recovered. Where that gets stuck, a larger table is tried.
-
-A document's fingerprint grows with it: one sketch for every few digests, each large enough to give
-all of its digests back. So two fingerprints tell all that differs, whatever the documents' lengths.
-
-Everything here is a column expression, so Spark runs it next to the scan without a shuffle.
+A sketch is a small table of cells in three rows. Each paragraph digest is added to one cell of each row, and
+a cell keeps only the count, the XOR of its digests and the XOR of their check sums. Subtracting two
+documents' sketches cancels what they share. A cell left with a single digest gives that digest away; taking it out
+of its other cells uncovers more, until all differing digests are recovered.
+
+A fingerprint is a sketch just wide enough to give back all of its own digests, about 22 characters for each. Two
+versions are compared at the wider one's width first, and at twice that whenever peeling gets stuck. The paragraphs
+are sentences and lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-PIECES = r"(?<=[.!?|\n])\s*"
-ROWS = 3
-WIDTHS = (8, 32, 256)
-FINGERPRINT_WIDTHS = (4, 8, 16, 64, 4096)
-CELL_CHARS = 36
-EMPTY_CELL = "0" * CELL_CHARS
-PER_GROUP = 8
-PEELINGS = 12
-
-
-def let(value: Column, body) -> Column:
-    """``body`` of ``value``, which is worked out once however often the body uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def paragraph_digests(text: Column, pieces: str = PIECES) -> Column:
-    """Distinct 64-bit digests of a text's paragraphs, here its sentences and lines."""
-    parts = F.filter(F.split(text, pieces), lambda p: p != "")
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
-
-
-def _entries(digests: Column, sign) -> Column:
-    """What a digest adds to a sketch: sign, digest, check sum, and its cell in each row.
-
-    A row uses twelve bits of the digest, apart from those that pick its group.
-    """
-    return F.transform(digests, lambda d: _entry(d, F.lit(sign)))
-
-
-def _entry(digest: Column, sign: Column) -> Column:
-    bits = [F.shiftrightunsigned(digest, 12 * row).bitwiseAND(F.lit(0xFFF)).cast("int").alias(f"row{row}") for row in range(ROWS)]
-    return F.struct(sign.alias("n"), digest.alias("digest"), F.xxhash64(digest, F.lit(1)).alias("check"), *bits)
-
-
-def _add(cell: Column, entry: Column) -> Column:
-    return F.struct((cell["n"] + entry["n"]).alias("n"), cell["digest"].bitwiseXOR(entry["digest"]).alias("digest"),
-                    cell["check"].bitwiseXOR(entry["check"]).alias("check"))
-
-
-def sketch(entries: Column, width: int) -> Column:
-    """The cells (n, digest, check) of each row, ``width`` to a row."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("digest"), F.lit(0).cast("bigint").alias("check"))
-    places = F.sequence(F.lit(0), F.lit(width - 1))
-    row = lambda r: F.transform(places, lambda i: F.aggregate(
-        F.filter(entries, lambda e: e[f"row{r}"].bitwiseAND(F.lit(width - 1)) == i), empty, _add))
-    return F.struct(*[row(r).alias(f"cells{r}") for r in range(ROWS)])
-
-
-def peel(cells: Column, width: int | Column) -> Column:
-    """Recover the digests of a sketch, subtracted or not: found (the digests) and stuck (the number left in it)."""
-    start = F.struct(*[cells[f"cells{r}"].alias(c) for r, c in enumerate("abc")], F.lit(0).alias("turn"),
-                     F.array().cast("array<bigint>").alias("found"))
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("digest"), F.lit(0).cast("bigint").alias("check"))
-    pure = lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["digest"], F.lit(1)))
-
-    def take(state: Column, _: Column) -> Column:
-        """Take the digests that are alone in a cell of row a out of all rows; row b is next."""
-        place = lambda digest, ahead: F.call_function(
-            "shiftrightunsigned", digest, (state["turn"] + ahead) % ROWS * 12).bitwiseAND(F.lit(width) - 1).cast("int")
-        alone = F.transform(F.filter(state["a"], lambda c: (c["digest"] != 0) & pure(c)), lambda c: F.struct(
-            (-c["n"]).alias("n"), c["digest"].alias("digest"), c["check"].alias("check"),
-            place(c["digest"], 1).alias("b"), place(c["digest"], 2).alias("c")))
-
-        def without(known: Column) -> Column:
-            clear = lambda row: F.transform(state[row], lambda c, i: F.aggregate(F.filter(known, lambda e: e[row] == i), c, _add))
-            rest = F.transform(state["a"], lambda c: F.when((c["digest"] != 0) & pure(c), empty).otherwise(c))
-            return F.struct(clear("b").alias("a"), clear("c").alias("b"), rest.alias("c"),
-                            (state["turn"] + 1).alias("turn"), F.concat(state["found"], F.transform(known, lambda e: e["digest"])).alias("found"))
-
-        return F.when(F.exists(state["a"], lambda c: c["digest"] != 0), let(alone, without)).otherwise(state)
-
-    done = F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, take)
-    left = lambda s: F.aggregate(s["a"], F.lit(0), lambda n, c: n + F.when(
-        c["digest"] != 0, F.greatest(F.abs(c["n"]), F.lit(2))).otherwise(0))
-    return let(done, lambda s: F.struct(s["found"].alias("found"), left(s).alias("stuck")))
-
-
-def _groups(entries: Column) -> Column:
-    """Split digests by their top bits into groups of about ``PER_GROUP``, in two steps so that
-    the work stays well below the square of their number."""
-    side = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(entries) / PER_GROUP))).cast("int")
-    part = lambda values, shift, i: F.filter(
-        values, lambda e: F.shiftrightunsigned(e["digest"], shift).bitwiseAND(F.lit(0x1FFF)) % side == i)
-    every = F.sequence(F.lit(0), side - 1)
-    return F.flatten(F.transform(every, lambda i: let(
-        part(entries, 50, i), lambda outer: F.transform(every, lambda j: part(outer, 37, j)))))
-
-
-def differing(a: Column, b: Column) -> Column:
-    """How many digests are in only one of two digest arrays, recovered from subtracted sketches."""
-    def attempt(group: Column, widths: tuple[int, ...]) -> Column:
-        tried = peel(sketch(group, widths[0]), widths[0])
-        if len(widths) == 1:
-            return let(tried, lambda r: F.size(r["found"]) + r["stuck"])
-        return let(tried, lambda r: F.when(r["stuck"] == 0, F.size(r["found"])).otherwise(attempt(group, widths[1:])))
-
-    return let(F.concat(_entries(a, 1), _entries(b, -1)), lambda entries: F.aggregate(
-        _groups(entries), F.lit(0), lambda n, group: n + F.when(F.size(group) == 0, 0).otherwise(attempt(group, WIDTHS))))
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """Share of paragraphs that two digest arrays have in common (0 to 1); 1 if both are empty."""
-    both = F.size(a) + F.size(b)
-    return let(differing(a, b), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
+import re
+from base64 import b64decode, b64encode
+from collections.abc import Iterable
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-def fingerprint(digests: Column) -> Column:
-    """Sketches of a digest array as text, joined by dots: count, digest and check sum of each cell in hex.
+from rillet.llm import words
 
-    Each sketch has the smallest width at which it gives all of its digests back.
+PIECES = re.compile(r"[^.!?|\n]+[.!?|\n]?")
+ROWS = 3
+SMALLEST = 4
+CELL = np.dtype([("n", "i1"), ("check", "<u2"), ("digest", "<u8")])
+TURNS = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+CHECK = 0xD6E8FEB86659FD93
+WORD = (1 << 64) - 1
+
+
+def paragraph_digests(text: str | None) -> set[int]:
+    """Distinct 64-bit digests of a text's sentences and lines, without the white space around them."""
+    parts = {p.strip() for p in PIECES.findall(text or "")} - {""}
+    return {xxhash.xxh64_intdigest(p.encode("utf-8", "surrogatepass")) for p in parts}
+
+
+class Sketch:
+    """Three rows of ``width`` cells, each with the count, the XOR and the XORed check sums of its digests."""
+
+    def __init__(self, width: int, digests: Iterable[int] = ()):
+        self.width = width
+        self.known: set[int] | None = None
+        self.n, self.digest, self.check = ([0] * (ROWS * width) for _ in range(3))
+        for d in digests:
+            self.add(d, 1)
+
+    def places(self, digest: int) -> list[int]:
+        """The digest's cell in each row, counted through all rows."""
+        w, (a, b, c) = self.width, TURNS
+        return [((digest * a & WORD) >> 32) % w, w + ((digest * b & WORD) >> 32) % w, 2 * w + ((digest * c & WORD) >> 32) % w]
+
+    def add(self, digest: int, sign: int) -> list[int]:
+        places, check = self.places(digest), (digest * CHECK & WORD) >> 48
+        n, digests, checks = self.n, self.digest, self.check
+        for i in places:
+            n[i] += sign
+            digests[i] ^= digest
+            checks[i] ^= check
+        return places
+
+    def minus(self, other: Sketch) -> Sketch:
+        """The sketch of what two sketches of one width don't share; the other's digests count negative."""
+        out = Sketch(self.width)
+        out.n = [a - b for a, b in zip(self.n, other.n)]
+        out.digest, out.check = ([a ^ b for a, b in zip(x, y)] for x, y in ((self.digest, other.digest), (self.check, other.check)))
+        return out
+
+    def peeled(self) -> set[int] | None:
+        """All digests of the sketch, subtracted or not; None if some can't be recovered. The sketch is used up."""
+        found, waiting = set(), [i for i, n in enumerate(self.n) if n in (1, -1)]
+        while waiting:
+            i = waiting.pop()
+            digest, sign = self.digest[i], self.n[i]
+            # Several digests may look like one by chance, but hardly in a cell of that one.
+            if sign in (1, -1) and (digest * CHECK & WORD) >> 48 == self.check[i] and digest not in found and i in self.places(digest):
+                found.add(digest)
+                waiting += self.add(digest, -sign)
+        return None if any(self.digest) or any(self.n) else found
+
+    def digests(self) -> set[int]:
+        """What a fingerprint was made of, recovered once."""
+        if self.known is None:
+            self.known = self.minus(Sketch(self.width)).peeled()
+        return self.known
+
+    def text(self) -> str:
+        cells = np.zeros(len(self.n), CELL)
+        cells["n"], cells["check"], cells["digest"] = np.array(self.n).astype(np.int8), self.check, np.array(self.digest, np.uint64)
+        return b64encode(cells.tobytes()).decode()
+
+    @classmethod
+    def read(cls, fingerprint: str) -> Sketch:
+        cells = np.frombuffer(b64decode(fingerprint), CELL)
+        out = cls(len(cells) // ROWS)
+        out.n, out.check, out.digest = (cells[c].tolist() for c in ("n", "check", "digest"))
+        return out
+
+
+def fingerprint(digests: set[int]) -> Sketch:
+    """The narrowest sketch, of widths 4 to 7 times a power of two, that gives all of its digests back."""
+    widths = (w for k in count() for w in range(SMALLEST << k, 2 * SMALLEST << k, 1 << k) if w >= len(digests) * 0.45)
+    return next(s for s in (Sketch(w, digests) for w in widths) if max(s.n) < 128 and s.digests() == digests)
+
+
+def differing(a: Sketch, b: Sketch) -> set[int]:
+    """The digests that only one of two fingerprints' documents has, recovered from subtracted sketches."""
+    width = max(a.width, b.width)
+    found = None
+    while found is None:
+        first, second = (s if s.width == width else Sketch(width, s.digests()) for s in (a, b))
+        found = first.minus(second).peeled()
+        width *= 2
+    return found
+
+
+def likeness(a: Sketch, b: Sketch) -> float:
+    """Share of paragraphs that two fingerprints' documents have in common (0 to 1); 1 if neither has any."""
+    sizes = sum(a.n[:a.width]) + sum(b.n[:b.width])
+    apart = len(differing(a, b))
+    return (sizes - apart) / (sizes + apart) if sizes else 1.0
+
+
+def compare_texts(rows: DataFrame, texts: list[str], pairs: list[tuple[str, str]]) -> DataFrame:
+    """Replace text columns by their fingerprints, and add the likeness of pairs of them as ``near_<a>_<b>``.
+
+    Equal texts have equal fingerprints. Null and empty texts have no paragraphs; two such texts are fully alike.
+    Paragraphs that a text repeats count once. Other columns and repeated rows stay as they are.
     """
-    cell = lambda c: F.when(c["n"] == 0, EMPTY_CELL).otherwise(F.concat(
-        F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["digest"]), 16, "0"), F.lpad(F.hex(c["check"]), 16, "0")))
-    written = lambda t: F.array_join(F.transform(F.concat(*[t[f"cells{r}"] for r in range(ROWS)]), cell), "")
-
-    def smallest(group: Column, widths: tuple[int, ...]) -> Column:
-        if len(widths) == 1:
-            return written(sketch(group, widths[0]))
-        return let(sketch(group, widths[0]), lambda t: F.when(
-            peel(t, widths[0])["stuck"] == 0, written(t)).otherwise(smallest(group, widths[1:])))
-
-    return let(_entries(digests, 1), lambda entries: F.lower(F.array_join(
-        F.transform(_groups(entries), lambda group: smallest(group, FINGERPRINT_WIDTHS)), ".")))
-
-
-def fingerprint_digests(text: Column) -> Column:
-    """All digests that a fingerprint was made of, in any order."""
-    number = lambda cell, at, size: F.when(cell == EMPTY_CELL, F.lit(0).cast("bigint")).otherwise(
-        F.conv(F.substring(cell, at, size), 16, -10).cast("bigint"))
-
-    def cells(part: Column) -> Column:
-        places = F.sequence(F.lit(0), (F.length(part) / CELL_CHARS).cast("int") - 1)
-        return F.transform(places, lambda i: let(F.substring(part, i * CELL_CHARS + 1, F.lit(CELL_CHARS)), lambda c: F.struct(
-            number(c, 1, 4).cast("int").alias("n"), number(c, 5, 16).alias("digest"), number(c, 21, 16).alias("check"))))
-
-    def peeled(every: Column) -> Column:
-        width = (F.size(every) / ROWS).cast("int")
-        rows = F.struct(*[F.slice(every, width * r + 1, width).alias(f"cells{r}") for r in range(ROWS)])
-        return peel(rows, width)["found"]
-
-    return F.flatten(F.transform(F.split(text, r"\."), lambda part: let(cells(part), peeled)))
+    kinds = [T.StructField(f.name, T.StringType()) if f.name in texts else f for f in rows.schema.fields]
+    schema = T.StructType([*kinds, *(T.StructField(f"near_{a}_{b}", T.DoubleType()) for a, b in pairs)])
 
+    def run(batches):
+        for batch in words.slices(batches, texts[0]):
+            made = {c: [fingerprint(paragraph_digests(t)) for t in batch.column(c).to_pylist()] for c in texts}
+            columns = [pa.array([s.text() for s in made[c]], pa.string()) if c in texts else batch.column(c) for c in batch.schema.names]
+            near = [pa.array([likeness(x, y) for x, y in zip(made[a], made[b])], pa.float64()) for a, b in pairs]
+            yield pa.RecordBatch.from_arrays([*columns, *near], names=schema.fieldNames())
 
-def shared_part(a: Column, b: Column) -> Column:
-    """Share of paragraphs in common (0 to 1) of two arrays that ``fingerprint_digests`` gave; 1 if both are empty."""
-    return let(F.size(F.array_intersect(a, b)), lambda n: F.when(
-        F.size(a) + F.size(b) == 0, 1.0).otherwise(n / (F.size(a) + F.size(b) - n)))
+    return rows.withColumns({c: F.col(c).cast("string") for c in texts}).mapInArrow(run, schema)

@@ -7,6 +7,7 @@ is costly then runs on the distinct words alone, and NumPy spreads it over the t
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from array import array
 from collections.abc import Iterator
@@ -28,6 +29,14 @@ def worker_store() -> dict:
     return sys.modules.setdefault("rillet_worker_store", ModuleType("rillet_worker_store")).__dict__
 
 
+def release_memory() -> None:
+    """Give memory that finished work left free back to the system, as workers stay between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc alone has it
+    if trim:
+        trim(0)
+
+
 def kept(df: DataFrame, name: str) -> str:
     """Write a frame to a fresh folder of the shared work folder, so that later steps do not redo it."""
     path = new_work_path(df.sparkSession, name)
@@ -46,6 +55,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         for a, b in zip(starts, np.append(starts[1:], batch.num_rows)):
             yield batch.slice(int(a), int(b - a))
+    release_memory()
 
 
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:

@@ -180,22 +180,17 @@ def test_token_files_across_blocks(spark, workdir):
 
 
 def test_sketches_recover_differences():
-    rng = np.random.default_rng(4)
-    pool = np.unique(rng.integers(1, 1 << 63, 3000).astype(np.uint64))
+    rng = random.Random(4)
+    pool = [rng.getrandbits(64) for _ in range(3000)]
     sizes = [(0, 0, 0), (1, 1, 0), (1, 0, 0), (5, 5, 4), (40, 40, 27), (40, 40, 0), (300, 2, 1), (900, 1000, 880), (1500, 1400, 0), (70, 70, 70)]
     for n, m, shared in sizes * 5:
-        order = rng.permutation(pool)
-        a, b = order[:n], order[n - shared:n - shared + m]
-        first, second = (sketches.from_text(sketches.as_text(sketches.sketch(np.sort(x)))) for x in (a, b))
-        assert set(sketches.differing(first, second)) == {*a} ^ {*b} and set(sketches.peeled(first)) == {*a}
+        rng.shuffle(pool)
+        a, b = {*pool[:n]}, {*pool[n - shared:n - shared + m]}
+        first, second = (sketches.Sketch.read(sketches.fingerprint(x).text()) for x in (a, b))
+        assert sketches.differing(first, second) == a ^ b and first.digests() == a
         assert sketches.likeness(first, second) == pytest.approx(shared / (n + m - shared) if n + m else 1)
 
 
-def test_folded_sketches_are_those_of_the_smaller_width():
-    digests = np.arange(1, 60, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    assert (sketches.folded(sketches.sketch(digests, 48), 12) == sketches.sketch(digests, 12)).all()
-
-
 def test_versions_are_compared_by_their_sentences(spark):
     rows = [(1, "One. Two! Three\nFour", "Two! One. Five. Three", 1), (2, None, "", 2), (None, "A. A. A.", "A.", 3), (1, "x", None, 4)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, other string, cells int").repartition(2)
