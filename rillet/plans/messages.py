@@ -24,6 +24,7 @@ from rillet.sources import fs
 from rillet.sources.files import stream_json_lines
 from rillet.sources.tables import read_table
 from rillet.streaming.day_table import DayTable
+from rillet.streaming.first_deliveries import FirstDeliveries
 from rillet.streaming.sinks import append_stream, complete_stream, foreach_batch, sql_per_batch
 from rillet.streaming.triggers import trigger_for
 from rillet.streaming.upsert import MessageTable, batch_key_for
@@ -106,6 +107,16 @@ def day_upsert_job(records: DataFrame, table: DayTable, checkpoint: str, topics=
     return foreach_batch(decoded, merge, checkpoint, trigger_for(mode, interval), query_name)
 
 
+def first_deliveries_job(records: DataFrame, table: FirstDeliveries, topics=(INVOICE_TOPIC,), mode: str = "continuous",
+                         interval: str = "10 seconds", query_name: str | None = "topic_first_deliveries") -> StreamingQuery:
+    """Decode the topic stream and land each message once, without the redeliveries of the next hours.
+
+    Resumes from the table's own checkpoint, with all that is still remembered.
+    """
+    decoded = M.decode_messages(M.subscribe(records, list(topics)), keep=["partition"])
+    return foreach_batch(decoded, table.merge, table.checkpoint, trigger_for(mode, interval), query_name)
+
+
 def changed_silver_job(table: DayTable, silver_path: str, checkpoint: str, mode: str = "continuous",
                        interval: str = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the line items of newly inserted messages to the silver table.
