@@ -8,7 +8,7 @@ declared type becomes null on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,3 +167,25 @@ def reissued_invoices(invoices: DataFrame) -> DataFrame:
                  F.sum("_copies").cast("bigint").alias("rows"))
             .where(F.col("versions") >= 2)
             .select(F.col("InvoiceNumber").alias("invoice_number"), "versions", "rows"))
+
+
+def invoice_versions(invoices: DataFrame, order_col: str, time_field: str) -> DataFrame:
+    """Each invoice's successive contents: the 17 fields, ``version`` from 1, ``valid_from`` and ``valid_to``.
+
+    ``order_col`` is a struct that puts an invoice's rows in order, and ``time_field`` its field with the time. Rows equal to
+    the one before them are left out twice: first within each hour, which spreads an invoice that is resent very
+    often over many tasks, then between the rows that remain.
+    """
+    content = F.struct(*INVOICE_FIELDS)
+    # A filter on the number would parse lazily parsed lines twice.
+    numbered = keep_flagged(invoices.select(F.col("InvoiceNumber").alias("_number"), content.alias("_content"), order_col), "_number")
+    time = F.col(f"{order_col}.{time_field}")
+
+    def changed(rows: DataFrame, *parts: Column) -> DataFrame:
+        before = F.lag(F.struct("_content")).over(Window.partitionBy("_number", *parts).orderBy(order_col))
+        return rows.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.struct("_content"))).drop("_before")
+
+    versions = changed(changed(numbered, F.date_trunc("hour", time)))
+    each = Window.partitionBy("_number").orderBy(order_col)
+    return versions.select("_content", F.row_number().over(each).cast("bigint").alias("version"), time.alias("valid_from"),
+                           F.lead(time).over(each).alias("valid_to")).select("_content.*", "version", "valid_from", "valid_to")

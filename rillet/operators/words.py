@@ -8,7 +8,7 @@ or dropped whole, never cleaned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import (is_plain_word, normalise_token, period_pieces, records_of_pieces,
@@ -81,3 +81,19 @@ def approx_vocabulary_size(words: DataFrame, word_col: str = "words", rsd: float
     so memory does not grow with the vocabulary.
     """
     return words.agg(F.approx_count_distinct(word_col, rsd).cast("bigint").alias("distinct_words_estimate"))
+
+
+def telling_words(counts: DataFrame, group_col: str, top: int = 10) -> DataFrame:
+    """Per group the ``top`` words that best tell it from the others: words, count, score and position.
+
+    ``counts`` has one row per group and word. A word scores its count times the logarithm of all groups over those that hold
+    it, rounded to 6 decimals; equal scores are ordered by word. A word has one row per group, so even the most
+    frequent one is a small part of the join.
+    """
+    groups = counts.select(group_col).distinct().agg(F.count(F.lit(1)).alias("_groups"))
+    holding = counts.groupBy("words").agg(F.count(F.lit(1)).alias("_holding"))
+    score = F.round(F.col("count") * F.ln(F.col("_groups") / F.col("_holding")), 6)
+    scored = counts.join(holding, "words").join(F.broadcast(groups)).select(group_col, "words", "count", score.alias("score"))  # one row
+    best = Window.partitionBy(group_col).orderBy(F.desc("score"), "words")
+    return scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= top).withColumn(
+        "position", F.col("position").cast("bigint"))

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.operators import added_fields
 from rillet.operators import invoices as I
 from rillet.operators.messages import encode_messages
+from rillet.operators.nested import profile_fields
 from rillet.schemas import INVOICE_FIELDS, INVOICE_SCHEMA
 from rillet.session import new_work_path
-from rillet.sources.files import stream_json_lines
+from rillet.sources.files import stream_json_lines, stream_text_records
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.sinks import append_stream, foreach_batch
 from rillet.streaming.triggers import trigger_for
@@ -62,6 +65,23 @@ def bronze_job(spark: SparkSession, landing: str, bronze_path: str | None, check
     return append_stream(invoices, bronze_path, checkpoint, trigger_for(mode, interval), query_name, fmt, table)
 
 
+def open_bronze_job(spark: SparkSession, landing: str, bronze_path: str, checkpoint: str, schema: T.StructType = INVOICE_SCHEMA,
+                    retire: str = "off", archive_dir: str | None = None, mode: str = "continuous",
+                    interval: str = "20 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Land invoice files in a bronze table that also keeps the fields which ``schema`` doesn't declare.
+
+    To declare more, restart the job on its checkpoint with a wider schema (``added_fields.declare``) and read the table with it.
+    """
+    lines = stream_text_records(spark, landing, "\n", max_files_per_trigger, retire=retire, archive_dir=archive_dir)
+    return append_stream(added_fields.parse_keeping_lines(lines, "value", schema), bronze_path, checkpoint,
+                         trigger_for(mode, interval), "open_bronze_invoices")
+
+
+def read_open_bronze(spark: SparkSession, bronze_path: str, schema: T.StructType = INVOICE_SCHEMA) -> DataFrame:
+    """The table of :func:`open_bronze_job` with all fields of ``schema``, also in rows that landed before they were declared."""
+    return added_fields.as_declared(spark.read.schema(added_fields.bronze_schema(schema)).parquet(bronze_path), schema)
+
+
 def silver_job(spark: SparkSession, bronze_path: str | None, silver_path: str | None, checkpoint: str,
                mode: str = "continuous", interval: str = "20 seconds",
                max_files_per_trigger: int | None = None,
@@ -168,3 +188,18 @@ def message_encode(spark: SparkSession, tables_dir: str, key_col: str = "StoreID
 def invoice_file_encode(spark: SparkSession, tables_dir: str, key_col: str = "StoreID") -> DataFrame:
     """Landed invoice lines encoded as key/value messages keyed by store."""
     return encode_messages(_feed_invoices(spark, tables_dir), key_col)
+
+
+def nested_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice field at any depth: how often it could be filled, how often it is, and its distinct values."""
+    return profile_fields(_bronze(spark, tables_dir))
+
+
+def invoice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each invoice landed through either channel, with the time it held."""
+    lines = None
+    for place, (table, line_id) in enumerate((("invoice_feed", "feed_id"), ("fallback_feed", "line_id"))):
+        order = F.struct("landed_at", F.lit(place).alias("channel"), F.col(line_id).alias("line_id"))
+        landed = read_table(spark, tables_dir, table).select("line", order.alias("_order"))
+        lines = landed if lines is None else lines.unionByName(landed)
+    return I.invoice_versions(I.parse_json_lines(lines, "line", keep=["_order"]), "_order", "landed_at")

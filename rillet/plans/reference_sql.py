@@ -42,6 +42,8 @@ JOB_SQL = {
     "message_newest_first": "newest_first.sql",
     "topic_offset_ranges": "topic_offset_ranges.sql",
     "topic_snapshot": "topic_snapshot.sql",
+    "store_silences": "store_silences.sql",
+    "file_keywords": "file_keywords.sql",
 }
 
 _INT_RANGE = {T.IntegerType: (-(2**31), 2**31 - 1), T.LongType: (-(2**63), 2**63 - 1)}

@@ -120,6 +120,11 @@ def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.count_words_per_group(_kept(spark, tables_dir), ["file_id"])
 
 
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best tell each text file from the others."""
+    return W.telling_words(word_count_per_file(spark, tables_dir), "file_id")
+
+
 def word_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: HyperLogLog++ estimate of the distinct kept words."""
     return W.approx_vocabulary_size(_kept(spark, tables_dir))
