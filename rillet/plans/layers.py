@@ -10,7 +10,7 @@ from rillet.operators.invoices import flatten_invoices, parse_json_lines
 from rillet.schemas import INVOICE_SCHEMA
 from rillet.session import new_work_path
 from rillet.sources.tables import stream_table
-from rillet.streaming.latest import CHANGE, latest_changes
+from rillet.streaming.latest import CHANGE, log_latest
 from rillet.streaming.sinks import append_stream, foreach_batch, overwrite_table
 from rillet.streaming.triggers import trigger_for
 
@@ -73,10 +73,10 @@ def run_layers(lines: DataFrame, name: str, folder: str, fmt: str = "parquet") -
     land(flatten_invoices(followed()), "silver", silver)
     spark.catalog.refreshTable(silver)
     items = F.to_json(F.transform("InvoiceLineItems", lambda i: F.struct(*(i[c].alias(c) for c in ("ItemCode", "ItemQty", "TotalValue")))))
-    lines = followed().select("InvoiceNumber", F.unix_micros("landed_at").alias("landed"), "feed_id", items.alias("items"))
-    changes = f"{folder}/sales_changes"
-    finish(append_stream(latest_changes(lines, "InvoiceNumber", "landed", "feed_id", "items"), changes,
-                         f"{folder}/checkpoints/sales_changes", trigger_for("drain")))
-    sales = item_sales(stream_table(spark, changes, T.StructType.fromDDL(CHANGE)))
-    finish(foreach_batch(sales, amend, f"{folder}/checkpoints/gold", trigger_for("drain"), output_mode="update"))
+    versions = followed().select(F.col("InvoiceNumber").alias("key"), F.unix_micros("landed_at").alias("major"),
+                                 F.col("feed_id").alias("minor"), F.coalesce(items, F.lit("")).alias("payload"))
+    log = f"{folder}/sales_versions"
+    finish(log_latest(versions, log, f"{folder}/checkpoints/sales_versions", trigger_for("drain")))
+    sales = item_sales(stream_table(spark, log, T.StructType.fromDDL(CHANGE)))
+    finish(foreach_batch(sales, amend, f"{folder}/checkpoints/item_sales", trigger_for("drain"), output_mode="update"))
     return gold

@@ -13,6 +13,7 @@ from rillet.operators import messages as M
 from rillet.plans import layers, messages, words
 from rillet.sources.tables import latest_rows, stream_table
 from rillet.streaming.day_table import DayTable
+from rillet.streaming.latest import CHANGE, latest_changes
 
 from tests import brute
 from tests.conftest import as_bag, tables
@@ -42,6 +43,17 @@ def test_reissued_invoices_take_back_what_they_added(spark, workdir):
         assert {tuple(r) for r in spark.table(gold).collect()} == sales
 
 
+def test_latest_versions_are_compared_without_python_workers(spark):
+    earlier = spark.createDataFrame([("a", 1, 1, 1, "a1", 0), ("a", -1, 1, 1, "a1", 1), ("a", 1, 2, 1, "a2", 1), ("b", 1, 5, 0, "b5", 0),
+                                     ("c", 1, 1, 0, "c1", 0)], CHANGE)
+    rows = spark.createDataFrame([("a", 3, 1, "a3"), ("a", 2, 9, "late"), ("b", 4, 9, "b4"), ("d", 1, 1, ""), (None, 1, 1, "x")],
+                                 "key string, major bigint, minor bigint, payload string")
+    changes = latest_changes(rows, earlier)
+    assert {tuple(r) for r in changes.collect()} == {("a", -1, 2, 1, "a2"), ("a", 1, 3, 1, "a3"), ("d", 1, 1, 1, "")}
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+
 def test_only_changed_words_are_written(spark, workdir):
     def land(name, text):
         with open(f"{workdir}/landing/{name}", "w") as f:
