@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators import invoices as I
@@ -15,6 +16,9 @@ from rillet.plans import messages as msg
 from rillet.plans import words
 from rillet.schemas import LANDED_MESSAGE_SCHEMA, TOPIC_RECORD_SCHEMA
 from rillet.sources.tables import stream_table
+from rillet.streaming.lanes import drain_all, lane_of
+from rillet.streaming.sinks import foreach_batch
+from rillet.streaming.triggers import trigger_for
 from rillet.streaming.upsert import MessageTable
 
 from tests.conftest import assert_same_rows
@@ -192,3 +196,39 @@ def test_sql_runs_in_each_batch(spark, workdir):
     assert [(r.key, r.value.InvoiceNumber) for r in out.collect()] == [("S00000", "1")]
     assert M.payload_columns(out).columns[:2] == ["key", "InvoiceNumber"]
     assert F is not None
+
+
+def lanes_of_a_topic(spark, workdir):
+    # Made-up records: five topic partitions with three offsets each, dealt over two lanes.
+    rows = [(b"S%d" % (p % 3), b'{"InvoiceNumber":"%d"}' % (p * 3 + o), "invoices", p, o, T0, 0) for p in range(5) for o in range(3)]
+    records = spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
+    records.withColumn("lane", lane_of(F.col("partition"), 2)).write.partitionBy("lane").parquet(f"{workdir}/topic")
+    return [stream_table(spark, f"{workdir}/topic/lane={k}", TOPIC_RECORD_SCHEMA, max_files_per_trigger=1) for k in (0, 1)]
+
+
+def test_lanes_land_the_whole_topic(spark, workdir):
+    table = MessageTable(spark, f"{workdir}/landed")
+    lanes = lanes_of_a_topic(spark, workdir)
+    for _ in range(2):  # the second run resumes and finds nothing new
+        drain_all(msg.upsert_job(records, table, f"{workdir}/ckpt/{k}", mode="drain", query_name=None) for k, records in enumerate(lanes))
+    assert sorted(int(r.value.InvoiceNumber) for r in table.read().collect()) == list(range(15))
+
+
+def test_a_failing_lane_stops_the_others(spark, workdir):
+    def fail(batch, batch_id):
+        raise ValueError("made-up failure")
+
+    good, bad = lanes_of_a_topic(spark, workdir)
+    with pytest.raises(Exception, match="made-up failure"):
+        drain_all([foreach_batch(bad, fail, f"{workdir}/bad", trigger_for("drain")),
+                   foreach_batch(good, lambda batch, batch_id: None, f"{workdir}/good", trigger_for("continuous"))])
+    assert not spark.streams.active
+
+
+def test_running_counts_keep_as_much_state_as_asked(spark, workdir):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    records = lanes_of_a_topic(spark, workdir)[0]
+    drain(msg.running_key_count_job(records, f"{workdir}/counts", f"{workdir}/ckpt", mode="drain", state_partitions=1))
+    assert [d for d in os.listdir(f"{workdir}/ckpt/state/0") if d.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert {r.key: r.messages for r in spark.read.parquet(f"{workdir}/counts").collect()} == {"S0": 3, "S2": 3, "S1": 3}
